@@ -75,15 +75,18 @@ def alignment_end(start: str | Column = "start", cigar: str | Column = "cigar")
 
 
 def leading_clip(cigar: str | Column = "cigar") -> Column:
-    """Total length of the S and H operations before the first other operation."""
+    """Total length of the S and H operations before the first other operation.
+
+    A missing CIGAR has no clips, so it gives 0.
+    """
     lead = F.regexp_extract(_col(cigar), r"^((?:\d+[SH])*)", 1)
-    return op_lengths_sum(lead, "SH")
+    return F.coalesce(op_lengths_sum(lead, "SH"), F.lit(0).cast("long"))
 
 
 def trailing_clip(cigar: str | Column = "cigar") -> Column:
-    """Total length of the S and H operations after the last other operation."""
+    """Total length of the S and H operations after the last other operation (0 without a CIGAR)."""
     tail = F.regexp_extract(_col(cigar), r"((?:\d+[SH])*)$", 1)
-    return op_lengths_sum(tail, "SH")
+    return F.coalesce(op_lengths_sum(tail, "SH"), F.lit(0).cast("long"))
 
 
 def cigar_ops(cigar: str | Column = "cigar") -> Column:

@@ -122,7 +122,10 @@ ex AS (
       lambda ch: CASE WHEN ascii(ch) - 33 >= 15 THEN ascii(ch) - 33 ELSE 0 END)), 0)::BIGINT AS score
   FROM sam_records WHERE (flag & 2308) = 0
 ),
-ends AS (SELECT *, contig || ':' || pos5 || ':' || rev AS e FROM ex),
+ends AS (
+  SELECT *, coalesce(contig, '<none>') || ':' || coalesce(pos5::VARCHAR, '<none>') || ':' || rev::VARCHAR AS e
+  FROM ex
+),
 firsts AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY chunk, qname ORDER BY contig, pos5, rev, score) AS rn
                  FROM ends WHERE m = 64) WHERE rn = 1
