@@ -140,6 +140,7 @@ def overlapping(
     how: str = "left_semi",
     bin_size: int = DEFAULT_BIN,
     span: int | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows to the targets they share at least one base with.
 
@@ -148,13 +149,16 @@ def overlapping(
     longest read (measured when not given). A read therefore meets every
     target it overlaps exactly once, so a ``left_semi`` join returns each read
     once and an ``inner`` join returns each (read, target) pair once, with the
-    target as ``_t_start`` and ``_t_end``. Target tables up to
+    target as ``_t_start`` and ``_t_end`` (and the ``carry`` columns of the
+    target, prefixed ``_t_``). Target tables up to
     ``BROADCAST_ROWS`` binned rows are broadcast, which leaves the read side
     unshuffled; larger ones fall back to a shuffled join.
     """
     if span is None:
         span = max_span(reads)
-    t = targets.select(F.col("contig").alias("_t_contig"), "start", "end")
+    t = targets.select(
+        F.col("contig").alias("_t_contig"), "start", "end", *[F.col(c).alias(f"_t_{c}") for c in carry]
+    )
     t = explode_bins(t, bin_size, lead=max(span, 1))
     t = t.withColumnRenamed("start", "_t_start").withColumnRenamed("end", "_t_end")
     t = bounded_broadcast(t, BROADCAST_ROWS)

@@ -29,6 +29,10 @@ from genoframe.operators import intervals as I
 from genoframe.operators import quality as Q
 from genoframe.operators import regions as R
 from genoframe.operators import variants as V
+from genoframe.operators import calling as C
+from genoframe.operators import observations as O
+from genoframe.operators import realign as RA
+from genoframe.plans import pipeline as PL
 from genoframe.operators.ordering import number_rows
 from genoframe.session import run_dir
 from genoframe.sinks import text as S
@@ -420,3 +424,89 @@ def region_vcf_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     numbered = number_rows(calls, order, group_cols=["region"])
     S.write_region_vcfs(numbered, contigs, f"{out}/regions", n_regions=N_REGIONS)
     return numbered.select("region", "line_no", "contig", "pos", "ref", "alt")
+
+
+# ---------------------------------------------------------------- base-level evidence and calling
+
+
+def reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper-cased reference tiles."""
+    return P.read_fasta(T.ref_tiles(spark, data_dir), T.contigs(spark, data_dir)).select("contig", "tile_start", "bases")
+
+
+def prepared_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept rows with qualities repaired, clipped to contig ends, duplicates marked, read group set."""
+    return PL.prepare_alignments(kept_rows(spark, data_dir), T.contigs(spark, data_dir)).reads
+
+
+def base_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per aligned base or indel of every kept read, beside the reference base."""
+    kept = kept_rows(spark, data_dir)
+    return O.base_observations(kept, reference(spark, data_dir), keep=["chunk", "qname"])
+
+
+def pileup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evidence per site, allele and base quality from duplicate-marked kept reads."""
+    marked = D.mark_duplicates(kept_rows(spark, data_dir))
+    return C.pileup(O.base_observations(marked, reference(spark, data_dir)))
+
+
+def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genotyped SNVs and short indels inside the calling intervals, before confidence filtering."""
+    reads = prepared_reads(spark, data_dir)
+    intervals = PL.calling_intervals(reads, targets(spark, data_dir))
+    restricted = PL.restrict_reads(reads, intervals)
+    obs = PL.observations_in(O.base_observations(restricted, reference(spark, data_dir)), intervals)
+    return C.call_variants(C.pileup(obs))
+
+
+def recalibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mismatch counts and empirical qualities by read group, quality, cycle and context."""
+    reads = prepared_reads(spark, data_dir)
+    return PL.learn_recalibration(reads, reference(spark, data_dir), T.known_sites(spark, data_dir))
+
+
+def _recalibrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    reads = prepared_reads(spark, data_dir)
+    return PL.recalibrate(reads, reference(spark, data_dir), T.known_sites(spark, data_dir))
+
+
+def apply_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prepared read's qualities before and after recalibration."""
+    out = _recalibrated(spark, data_dir)
+    return out.select("chunk", "qname", "flag", "contig", "start", "orig_qual", "qual")
+
+
+def recalibrate_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared alignment rows with recalibrated base qualities."""
+    out = _recalibrated(spark, data_dir)
+    return out.select(
+        "chunk", "qname", "flag", "contig", "contig_idx", "start", "mapq", "cigar", "seq", "qual", "rg_id"
+    )
+
+
+def realignment_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals around indels and mismatch-heavy sites of the prepared reads."""
+    reads = prepared_reads(spark, data_dir)
+    return RA.realignment_targets(O.base_observations(reads, reference(spark, data_dir)))
+
+
+def realign_indels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads in the calling intervals with CIGARs moved onto the best-supported indels."""
+    reads = prepared_reads(spark, data_dir)
+    intervals = PL.calling_intervals(reads, targets(spark, data_dir))
+    restricted = PL.restrict_reads(reads, intervals)
+    out = RA.realign_indels(restricted, reference(spark, data_dir))
+    return out.select("chunk", "qname", "flag", "contig", "start", "cigar", "realigned")
+
+
+def alignments_to_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confident calls from the stored alignments: the whole preparation, realignment,
+    recalibration, pileup and genotyping flow."""
+    return PL.alignments_to_variants(
+        kept_rows(spark, data_dir),
+        T.contigs(spark, data_dir),
+        reference(spark, data_dir),
+        targets(spark, data_dir),
+        T.known_sites(spark, data_dir),
+    )
