@@ -29,12 +29,13 @@ from genoframe.operators import intervals as I
 from genoframe.operators import quality as Q
 from genoframe.operators import regions as R
 from genoframe.operators import variants as V
+from genoframe.operators import align as AL
 from genoframe.operators import calling as C
 from genoframe.operators import observations as O
 from genoframe.operators import realign as RA
 from genoframe.plans import pipeline as PL
 from genoframe.operators.ordering import number_rows
-from genoframe.session import run_dir
+from genoframe.session import cut_lineage, run_dir
 from genoframe.sinks import text as S
 from genoframe.sources import records as P
 from genoframe.sources import tables as T
@@ -510,3 +511,53 @@ def alignments_to_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         targets(spark, data_dir),
         T.known_sites(spark, data_dir),
     )
+
+
+# ---------------------------------------------------------------- alignment of raw reads
+
+
+def clean_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid raw reads with Phred+33 qualities (malformed and unconvertible records left out)."""
+    parsed = P.read_fastq(T.fastq_reads(spark, data_dir))
+    enc = Q.detect_quality_encoding(parsed.rows, ["chunk"])
+    return Q.normalize_qualities(parsed.rows, enc, ["chunk"]).rows
+
+
+def align_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid raw read placed on the reference, with strand, CIGAR, MAPQ and score."""
+    return AL.align_reads(clean_reads(spark, data_dir), reference(spark, data_dir))
+
+
+def aligned_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aligned raw reads with mate fields and mate flag bits filled."""
+    aligned = AL.align_reads(clean_reads(spark, data_dir), reference(spark, data_dir))
+    paired = A.pair_mates(aligned)
+    mate_bits = F.when(F.col("mate_reverse"), F.lit(32)).otherwise(F.lit(0)).bitwiseOR(
+        F.when(F.col("mate_start").isNull(), F.lit(8)).otherwise(F.lit(0))
+    )
+    return paired.withColumn("flag", F.col("flag").bitwiseOR(mate_bits))
+
+
+def align_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw read chunks aligned, mates paired, and kept on chr1..chrY with their contig index."""
+    kept = A.filter_mapped(aligned_pairs(spark, data_dir), T.contigs(spark, data_dir))
+    return kept.select(
+        "chunk", "qname", "flag", "contig", "contig_idx", "start", "mapq", "cigar",
+        "mate_contig", "mate_start", "tlen", "seq", "qual",
+    )
+
+
+def reads_to_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw reads to one sorted, region-labelled set of confident calls."""
+    contigs = T.contigs(spark, data_dir)
+    kept = cut_lineage(align_chunks(spark, data_dir))
+    regions = R.assign_regions(R.count_by_contig(kept.select("contig_idx")), N_REGIONS)
+    calls = PL.alignments_to_variants(
+        kept, contigs, reference(spark, data_dir), targets(spark, data_dir), T.known_sites(spark, data_dir)
+    )
+    lookup = contigs.select("contig", "contig_idx").join(F.broadcast(regions.select("contig_idx", "region")), "contig_idx")
+    labelled = V.with_contig_rank(calls.join(F.broadcast(lookup.select("contig", "region")), "contig", "left"))
+    cols = ["region", "rank", "contig", "pos", "id", "ref", "alt", "qual", "filter", "format", "sample"]
+    order = [F.col(c).asc_nulls_last() for c in ("rank", "contig", "pos", "ref", "alt")]
+    numbered = number_rows(labelled.select(*cols), order)
+    return numbered.select("line_no", *cols)
