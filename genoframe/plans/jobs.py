@@ -561,3 +561,29 @@ def reads_to_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.col(c).asc_nulls_last() for c in ("rank", "contig", "pos", "ref", "alt")]
     numbered = number_rows(labelled.select(*cols), order)
     return numbered.select("line_no", *cols)
+
+
+# ---------------------------------------------------------------- incremental loading
+
+
+def append_alignment_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the alignment files into a stored table, each chunk once; returns the table.
+
+    Calling it again with the same ``out_dir`` resumes: loaded files and
+    chunks are skipped.
+    """
+    from genoframe.streaming import chunks as ST
+
+    out = _out(spark, "append_alignment_chunks", out_dir)
+    source = T.table_path(data_dir, "sam_records")
+    schema = spark.read.parquet(source).schema
+    ST.append_chunks(
+        spark,
+        ST.as_stream_path(source),
+        schema,
+        T.contigs(spark, data_dir),
+        table_dir=f"{out}/alignments",
+        ledger_dir=f"{out}/loaded_chunks",
+        checkpoint_dir=f"{out}/stream_checkpoint",
+    )
+    return ST.stored_table(spark, f"{out}/alignments")
