@@ -204,6 +204,8 @@ def set_read_group(
     ``tags`` keeps its other tab-separated fields in order and text, with
     ``RG:Z:<rg_id>`` appended; null or empty tags become just that field.
     """
+    if "tags" not in aln.columns:
+        aln = aln.withColumn("tags", F.lit(None).cast("string"))
     fields = F.when(
         F.col("tags").isNull() | (F.col("tags") == ""), F.array().cast("array<string>")
     ).otherwise(F.split(F.col("tags"), "\t"))

@@ -91,7 +91,10 @@ def learn_recalibration(reads: DataFrame, tiles: DataFrame, known: DataFrame) ->
 def recalibrate(reads: DataFrame, tiles: DataFrame, known: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Learn the error table from ``reads`` and rewrite their qualities with it."""
     table = learn_recalibration(reads, tiles, known)
-    out = RC.apply_recalibration(reads, RC.recalibration_lookup(table))
+    lookup = RC.recalibration_lookup(cut_lineage(table) if checkpoint else table)
+    if checkpoint:
+        lookup = cut_lineage(lookup)
+    out = RC.apply_recalibration(reads, lookup)
     return cut_lineage(out) if checkpoint else out
 
 
