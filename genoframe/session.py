@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +57,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the reread.
 
     Reliable checkpoints survive executor loss, unlike cached or locally
-    checkpointed data.
+    checkpointed data. The frame is persisted while the checkpoint is written,
+    so its plan runs once rather than once for the job and again for the
+    checkpoint files; the persisted blocks are released afterwards and later
+    reads come from the checkpoint.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist(blocking=False)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
