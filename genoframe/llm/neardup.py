@@ -7,8 +7,8 @@ similarity. Texts that agree on a whole band meet, and pairs count only after
 their true similarity is worked out from the texts.
 
 A band may be shared by very many texts. Its members are compared with one
-leader, the rest with a leader among themselves, and so on until all are placed,
-so the pairs of a group are never all formed.
+leader, the rest with ``LEADERS`` among themselves, and so on until all are
+placed, so the pairs of a large group are never all formed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from functools import cache, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.llm.bytetext import ALNUM, Block, blocks, map_batches, mix, owners, span_hashes
@@ -32,6 +32,8 @@ BANDS = 12
 BAND_SAMPLES = 3
 #: Counters of document frequencies. Words share a counter where their hashes fall together.
 FREQUENCY_CELLS = 1 << 16
+#: Leaders that the members of a band are compared with at once, after the first.
+LEADERS = 32
 _DRAWS = 1 << 13
 
 
@@ -178,16 +180,22 @@ def similar_texts(documents: DataFrame, least: float = MIN_SIMILARITY) -> tuple[
     members = stored(members.join(rank, "node").select("band", "node", "rank"), "bands")
     texts = stored(rows.join(rank.select("node"), "node", "left_semi").select("node", "text").dropDuplicates(["node"]), "candidates")
 
-    links = []
+    links, size = [], 1
+    above = F.struct("leader_rank", "leader") > F.struct("rank", "node")
+    order = Window.partitionBy("band").orderBy(F.desc("rank"), F.desc("node"))
     while True:
-        leaders = members.groupBy("band").agg(F.max(F.struct("rank", "node")).alias("top"), F.count("*").alias("n")).where("n > 1")
-        led = members.join(leaders.select("band", F.col("top.node").alias("leader")), "band").where("node <> leader")
-        pairs = led.select("node", "leader").distinct()
-        checked = stored(_verified(pairs, texts, weights, least), "links")
+        top = members.withColumn("at", F.row_number().over(order)).where(F.col("at") <= size)
+        leaders = top.select("band", F.col("node").alias("leader"), F.col("rank").alias("leader_rank"))
+        led = stored(members.join(leaders, "band").where(above).select("band", "node", "rank", "leader"), "bands")
+        checked = stored(_verified(led.select("node", "leader").distinct(), texts, weights, least), "links")
         if checked.isEmpty():
             break
         links.append(checked.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b")))
-        members = stored(led.join(checked.where("NOT linked"), ["node", "leader"], "left_semi").select("band", "node", "rank"), "bands")
+        # Leaders have met their whole band. The rest goes on without them and those that found one.
+        placed = led.join(checked.where("linked"), ["node", "leader"], "left_semi").select("band", "node")
+        done = placed.union(leaders.select("band", "leader"))
+        members = stored(led.select("band", "node", "rank").distinct().join(done, ["band", "node"], "left_anti"), "bands")
+        size = LEADERS
     found = reduce(DataFrame.union, links) if links else checked.select(F.col("node").alias("a"), F.col("leader").alias("b"))
     return signed.select("doc_id", "node"), found
 

@@ -103,25 +103,24 @@ def find_segments(rows: DataFrame, units: Units) -> DataFrame:
     return map_batches(rows, work, "row_key long, doc_id long, start int, n int, anchor long, content long")
 
 
-def shared_segments(segments: DataFrame) -> DataFrame:
-    """Distinct segments whose anchor stands in several places.
+def repeated_segments(segments: DataFrame) -> DataFrame:
+    """The segments whose anchor stands in several places.
 
-    Columns: anchor, content, first (smallest doc_id), copies (number of places)
-    and mixed (whether the anchor has segments of other content, too).
+    Adds first (smallest doc_id with that anchor and content), copies (number of
+    such places) and mixed (whether the anchor has segments of other content, too).
     """
-    distinct = segments.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    distinct = stored(distinct, "segments")
+    distinct = stored(segments.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "segments")
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("places")).where("places > 1")
-    return stored(distinct.join(anchors, "anchor").select("anchor", "content", "first", "copies", (F.col("kinds") > 1).alias("mixed")), "segments")
+    index = distinct.join(anchors, "anchor").select("anchor", "content", "first", "copies", (F.col("kinds") > 1).alias("mixed"))
+    return stored(segments.join(index, ["anchor", "content"]), "segments")
 
 
-def mixed_texts(rows: DataFrame, segments: DataFrame, shared: DataFrame, units: Units) -> DataFrame:
-    """Codes of one copy of each mixed segment: anchor, content, first, copies and ``codes``.
+def mixed_texts(rows: DataFrame, segments: DataFrame, units: Units) -> DataFrame:
+    """One copy of each mixed segment of :func:`repeated_segments`: anchor, content, first, copies and ``codes``.
 
     ``codes`` holds the text itself for bytes, and 64-bit codes of its words otherwise.
     """
-    mixed = shared.where("mixed").drop("mixed")
-    places = segments.join(mixed, ["anchor", "content"]).where("doc_id = first").dropDuplicates(["anchor", "content"])
+    places = segments.where("mixed AND doc_id = first").dropDuplicates(["anchor", "content"])
     wanted = places.groupBy("row_key").agg(F.collect_list(F.struct("start", "n", "anchor", "content", "first", "copies")).alias("wanted"))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -145,7 +144,7 @@ def mixed_texts(rows: DataFrame, segments: DataFrame, shared: DataFrame, units:
     return map_batches(rows.join(wanted, "row_key").select("text", "wanted"), work, "anchor long, content long, first long, copies long, codes binary")
 
 
-def repeated_ranges(rows: DataFrame, segments: DataFrame, blocks_: DataFrame, ranges: Column) -> DataFrame:
-    """``rows`` with ``ranges``: all (start, n) of windows to remove, by an expression over segments and their blocks."""
-    found = segments.join(blocks_, ["anchor", "content"]).select("row_key", ranges.alias("ranges")).where("size(ranges) > 0")
+def with_ranges(rows: DataFrame, segments: DataFrame, ranges: Column) -> DataFrame:
+    """``rows`` with ``ranges``: all (start, n) of windows to remove, by an expression over the segments."""
+    found = segments.select("row_key", ranges.alias("ranges")).where("size(ranges) > 0")
     return rows.join(found.groupBy("row_key").agg(F.flatten(F.collect_list("ranges")).alias("ranges")), "row_key", "left")

@@ -4,14 +4,16 @@ The corpus is cut into segments by anchors (see :mod:`genoframe.llm.segments`).
 Those whose anchor stands in several places with different surroundings are
 dealt to shards by anchor, so that equal strings mostly meet. Each shard's
 suffix array is induced from its leftmost-smaller suffixes, and neighbours in it
-with a common prefix of a window's length are repeats. Windows that a shard has
-only once are then matched across shards by their hashes, so a frequent passage
-may be spread over any number of shards.
+with a common prefix of a window's length are repeats. An anchor with more
+segments than a shard holds is spread over several, and its windows are matched
+across them by their hashes, so no shard grows with the corpus.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.llm.bytetext import BYTE_CODES, blocks, covered, map_batches, span_hashes
-from genoframe.llm.segments import NO_ID, Units, find_segments, keyed, mixed_texts, repeated_ranges, shared_segments
+from genoframe.llm.segments import NO_ID, Units, find_segments, keyed, mixed_texts, repeated_segments, with_ranges
 from genoframe.llm.storage import stored
 
 BYTES = Units(words=False, window=200, gram=32)
@@ -132,53 +134,85 @@ def repeated_windows(texts: list[bytes], window: int) -> tuple[np.ndarray, np.nd
     return text, order - (ends - sizes)[text], hashes, classes
 
 
-def _sharded_windows(texts: DataFrame, units: Units) -> DataFrame:
-    """Classes of equal windows in each shard.
+def _search_shard(anchors: np.ndarray, copies: np.ndarray, texts: list[bytes], open_: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Repeated windows of a shard: segment number, first place, number of windows, hash and times.
 
-    One row for each class with ``times``, the places it stands for, and one
-    with 0 for each further member. ``known`` says that the shard alone shows
-    the window to be repeated.
+    Runs of windows that the shard shows to be repeated have times 0. For
+    segments of ``open_`` anchors, whose others may lie elsewhere, each distinct
+    window follows with the number of places it stands for.
     """
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes = pa.compute.binary_length(batch.column("codes")).to_numpy()
-        shard = np.cumsum(sizes) // SHARD_BYTES
-        copies = batch.column("copies").to_numpy()
-        out = []
-        for low, high in zip(*(np.flatnonzero(np.diff(shard, **{side: -1})) + (side == "append") for side in ("prepend", "append")), strict=True):
-            text, place, window, classes = repeated_windows(batch.column("codes").slice(low, high - low).to_pylist(), units.window)
-            if not len(text):
-                continue
-            times = np.bincount(classes, copies[low:high][text]).astype(np.int64)[classes]
-            lead = np.diff(classes, prepend=-1) != 0
-            # Segments with copies are repeated as a whole; their further windows say nothing new.
-            some = lead | ((times > 1) & (copies[low:high][text] == 1))
-            out.append((text[some] + low, place[some], window[some], np.where(lead, times, 0)[some], times[some] > 1))
-        text, place, window, times, known = (np.concatenate(x) for x in zip(*out, strict=True))
-        take = pa.array(text)
-        return pa.RecordBatch.from_arrays(
-            [batch.column("anchor").take(take), pa.array(window.view(np.int64)), batch.column("content").take(take), pa.array(place.astype(np.int32)), pa.array(times), pa.array(known)],
-            names=["anchor", "window", "content", "place", "times", "known"],
-        )
-
-    dealt = texts.repartitionByRange("anchor", "content").sortWithinPartitions("anchor")
-    return map_batches(dealt, work, "anchor long, window long, content long, place int, times long, known boolean")
-
-
-def repeated_strings(documents: DataFrame, units: Units = BYTES) -> DataFrame:
+    text, place, hashes, classes = repeated_windows(texts, window)
+    if not len(text):
+        return
+    times = np.bincount(classes, copies[text]).astype(np.int64)[classes]
+    sizes = np.array([len(t) for t in texts])
+    before = np.cumsum(sizes + 1) - sizes - 1
+    # Segments with copies are repeated as a whole; only the others need their windows listed.
+    hit = np.zeros(before[-1] + sizes[-1] + 2, np.int8)
+    some = (times > 1) & (copies[text] == 1)
+    hit[before[text[some]] + place[some]] = 1
+    edges = np.diff(hit, prepend=0)
+    begins, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    segment = np.searchsorted(before, begins, "right") - 1
+    none = np.zeros(len(begins), np.int64)
+    yield segment, begins - before[segment], ends - begins, none, none
+    lead = (np.diff(classes, prepend=-1) != 0) & open_[text]
+    yield text[lead], place[lead], np.ones(lead.sum(), np.int64), hashes[lead].view(np.int64), times[lead]
+
+
+def _sharded_windows(texts: DataFrame, units: Units, shard_bytes: int) -> DataFrame:
+    """Rows of :func:`_search_shard` for all segments, with anchor and content."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        size, continued = 0, False
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                size += batch.column("codes").nbytes
+                if size < shard_bytes:
+                    continue
+            if not held:
+                return
+            table = pa.Table.from_batches(held).combine_chunks()
+            anchors = table["anchor"].to_numpy()
+            # Whole anchors form a shard; the last one waits for the rest of its segments, unless it fills a shard.
+            end = len(anchors) if batch is None else int(np.searchsorted(anchors, anchors[-1]))
+            end = end or len(anchors)
+            part, rest = table.slice(0, end), table.slice(end)
+            anchors = anchors[:end]
+            split = batch is not None and end == table.num_rows
+            open_ = ((anchors == anchors[0]) & continued) | ((anchors == anchors[-1]) & split)
+            continued = split
+            held, size = (rest.to_batches(), rest.nbytes) if rest.num_rows else ([], 0)
+            sizes = pa.compute.binary_length(part["codes"]).to_numpy()
+            found = list(_search_shard(anchors, part["copies"].to_numpy(), part["codes"].to_pylist(), open_, units.window)) if len(sizes) else []
+            for segment, place, n, window, times in found:
+                take = pa.array(segment)
+                yield pa.RecordBatch.from_arrays(
+                    [part["anchor"].combine_chunks().take(take), part["content"].combine_chunks().take(take), pa.array(place.astype(np.int32)),
+                     pa.array(n.astype(np.int32)), pa.array(window), pa.array(times)],
+                    names=["anchor", "content", "place", "n", "window", "times"],
+                )
+
+    dealt = texts.repartition("anchor").sortWithinPartitions("anchor")
+    return dealt.mapInArrow(run, "anchor long, content long, place int, n int, window long, times long")
+
+
+def repeated_strings(documents: DataFrame, units: Units = BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """doc_id, text and ``ranges``: the (start, n) of windows that also start anywhere else."""
     rows = keyed(documents)
-    segments = stored(find_segments(rows, units), "segments")
-    shared = shared_segments(segments)
-    windows = stored(_sharded_windows(mixed_texts(rows, segments, shared, units), units), "windows")
-    several = windows.where("times > 0").groupBy("anchor", "window").agg(F.sum("times").alias("total"), F.count("*").alias("shards")).where("total > 1 AND shards > 1")
-    across = windows.where("NOT known").join(several, ["anchor", "window"], "left_semi")
-    places = windows.where("known").union(across).groupBy("anchor", "content").agg(F.collect_list("place").alias("places"))
-    index = shared.where("mixed OR copies > 1").join(places, ["anchor", "content"], "left").where("copies > 1 OR places IS NOT NULL")
+    segments = repeated_segments(stored(find_segments(rows, units), "segments"))
+    texts = stored(mixed_texts(rows, segments, units), "texts")
+    windows = stored(_sharded_windows(texts, units, shard_bytes), "windows")
+    open_ = windows.where("times > 0")
+    several = open_.groupBy("anchor", "window").agg(F.sum("times").alias("total"), F.count("*").alias("shards")).where("total > 1 AND shards > 1")
+    across = open_.where("times = 1").join(several, ["anchor", "window"], "left_semi").select(windows.columns)
+    places = windows.where("times = 0").union(across).groupBy("anchor", "content").agg(F.collect_list(F.struct("place", "n")).alias("places"))
     ranges = F.when(F.col("copies") > 1, F.array(F.struct("start", "n"))).otherwise(
-        F.transform("places", lambda x: F.struct((F.col("start") + x).alias("start"), F.lit(1).alias("n")))
+        F.transform("places", lambda x: F.struct((F.col("start") + x["place"]).alias("start"), x["n"].alias("n")))
     )
-    return repeated_ranges(rows, segments, index, ranges)
+    return with_ranges(rows, segments.join(places, ["anchor", "content"], "left"), ranges)
 
 
 def remove_repeated_strings(documents: DataFrame, units: Units = BYTES, with_text: bool = True) -> DataFrame:
