@@ -206,7 +206,7 @@ def duplicate_classes(documents: DataFrame, least: float = MIN_SIMILARITY) -> Da
     ``class_id`` is the smallest doc_id of the class. Two documents are in one
     class if a chain of similar texts joins them. Texts without words, null
     among them, resemble nothing: each is a class of its own. Words are compared
-    in lower case without punctuation.
+    without punctuation, with A-Z as a-z.
     """
     rows, links = similar_texts(documents, least)
     roots = connected_components(links)
