@@ -113,14 +113,19 @@ def unclipped_five_prime(
     ).otherwise(_col(start) - leading_clip(cigar))
 
 
+def quality_characters(qual: str | Column = "qual") -> Column:
+    """Characters of a quality string; none for an empty one."""
+    return F.filter(F.split(_col(qual), ""), lambda ch: ch != "")
+
+
 def phred33_values(qual: str | Column = "qual") -> Column:
     """Quality string as ``array<int>`` of Phred+33 values."""
-    return F.transform(F.split(_col(qual), ""), lambda ch: F.ascii(ch) - 33)
+    return F.transform(quality_characters(qual), lambda ch: F.ascii(ch) - 33)
 
 
 def max_quality_code(qual: str | Column = "qual") -> Column:
     """Highest character code in a quality string, minus 33; null for null or empty."""
-    return F.array_max(F.transform(F.split(_col(qual), ""), lambda ch: F.ascii(ch))) - 33
+    return F.array_max(F.transform(quality_characters(qual), lambda ch: F.ascii(ch))) - 33
 
 
 def quality_sum_at_least(qual: str | Column, min_qual: int) -> Column:

@@ -586,4 +586,4 @@ def append_alignment_chunks(spark: SparkSession, data_dir: str, out_dir: str | N
         ledger_dir=f"{out}/loaded_chunks",
         checkpoint_dir=f"{out}/stream_checkpoint",
     )
-    return ST.stored_table(spark, f"{out}/alignments")
+    return ST.stored_table(spark, f"{out}/alignments", f"{out}/loaded_chunks")

@@ -12,8 +12,9 @@ checkpoint), and every micro-batch goes through :func:`load_batch`:
 3. the batch's chunk names are appended to the ledger.
 
 A stop between steps 2 and 3 replays the batch on restart; step 2 is then an
-idempotent overwrite. Each chunk is expected to arrive whole in one file, as an
-aligner writes it.
+idempotent overwrite. Readers see only chunks that the ledger names. A chunk may
+be spread over any number of files: a run takes all files that are there in one
+batch, so all of the chunk's files must be in place when the run starts.
 """
 
 from __future__ import annotations
@@ -46,15 +47,11 @@ def _ledger(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
         raise
 
 
-def load_batch(batch: DataFrame, contigs: DataFrame, table_dir: str, ledger_dir: str) -> list[str]:
-    """Store the kept rows of the batch's new chunks; returns the chunks loaded."""
+def load_batch(batch: DataFrame, contigs: DataFrame, table_dir: str, ledger_dir: str) -> None:
+    """Store the kept rows of the batch's new chunks, then record those chunks."""
     spark = batch.sparkSession
     ledger = _ledger(spark, ledger_dir)
     fresh = batch if ledger is None else batch.join(ledger.select("chunk"), "chunk", "left_anti")
-    # One name per chunk in the batch; a batch holds a bounded number of files.
-    names = [r["chunk"] for r in fresh.select("chunk").distinct().collect()]
-    if not names:
-        return []
     kept = filter_mapped(fresh, contigs).select(*STORED_COLUMNS)
     (
         kept.write.mode("overwrite")
@@ -62,8 +59,7 @@ def load_batch(batch: DataFrame, contigs: DataFrame, table_dir: str, ledger_dir:
         .partitionBy("chunk")
         .parquet(table_dir)
     )
-    spark.createDataFrame([(n,) for n in names], "chunk string").write.mode("append").parquet(ledger_dir)
-    return names
+    fresh.select("chunk").distinct().write.mode("append").parquet(ledger_dir)
 
 
 def append_chunks(
@@ -74,7 +70,6 @@ def append_chunks(
     table_dir: str,
     ledger_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
 ) -> None:
     """Run the stream over everything available in ``source_dir`` and stop.
 
@@ -82,11 +77,7 @@ def append_chunks(
     read twice (stream checkpoint) and finished chunks are not stored twice
     (ledger and partition overwrite).
     """
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    stream = spark.readStream.schema(schema).parquet(source_dir)
     query = (
         stream.writeStream.foreachBatch(lambda df, _epoch: load_batch(df, contigs, table_dir, ledger_dir))
         .option("checkpointLocation", checkpoint_dir)
@@ -96,7 +87,8 @@ def append_chunks(
     query.awaitTermination()
 
 
-def stored_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored alignment table, with ``chunk`` read back from the partition folders."""
-    df = spark.read.option("basePath", table_dir).parquet(table_dir)
-    return df.select(*STORED_COLUMNS)
+def stored_table(spark: SparkSession, table_dir: str, ledger_dir: str) -> DataFrame:
+    """The stored rows of all recorded chunks; ``chunk`` is read back from the partition folders as text."""
+    schema = "qname string, flag int, contig string, contig_idx int, start long, mapq int, cigar string, chunk string"
+    df = spark.read.schema(schema).option("basePath", table_dir).parquet(table_dir)
+    return df.join(spark.read.parquet(ledger_dir).distinct(), "chunk", "left_semi").select(*STORED_COLUMNS)

@@ -81,7 +81,44 @@ def test_incremental_batch_skips_loaded_chunks(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sam = T.sam_records(spark, sf001)
     contigs = T.contigs(spark, sf001)
-    first = ST.load_batch(sam, contigs, f"{out}/t", f"{out}/l")
-    second = ST.load_batch(sam, contigs, f"{out}/t", f"{out}/l")
-    assert len(first) == sam.select("chunk").distinct().count() and second == []
-    assert ST.stored_table(spark, f"{out}/t").count() == jobs.filter_mapped(spark, sf001).count()
+    ST.load_batch(sam, contigs, f"{out}/t", f"{out}/l")
+    ST.load_batch(sam, contigs, f"{out}/t", f"{out}/l")
+    assert spark.read.parquet(f"{out}/l").count() == sam.select("chunk").distinct().count()
+    assert ST.stored_table(spark, f"{out}/t", f"{out}/l").count() == jobs.filter_mapped(spark, sf001).count()
+
+
+def test_incremental_load_takes_all_files_of_a_chunk(spark, sf001):
+    from genoframe.streaming import chunks as ST
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # One chunk with a name that looks like a number, spread over four files.
+    sam = T.sam_records(spark, sf001).withColumn("chunk", F.lit("007"))
+    sam.repartition(4).write.parquet(f"{out}/in")
+    contigs = T.contigs(spark, sf001)
+    for _ in range(2):
+        ST.append_chunks(spark, f"{out}/in", sam.schema, contigs, f"{out}/t", f"{out}/l", f"{out}/c")
+    stored = ST.stored_table(spark, f"{out}/t", f"{out}/l")
+    assert stored.count() == jobs.filter_mapped(spark, sf001).count()
+    assert [r.chunk for r in stored.select("chunk").distinct().collect()] == ["007"]
+    # Files of a recorded chunk that arrive later add nothing.
+    sam.limit(50).write.mode("append").parquet(f"{out}/in")
+    ST.append_chunks(spark, f"{out}/in", sam.schema, contigs, f"{out}/t", f"{out}/l", f"{out}/c")
+    assert ST.stored_table(spark, f"{out}/t", f"{out}/l").count() == stored.count()
+
+
+def test_empty_quality_strings_have_no_codes(spark):
+    from genoframe.operators.quality import detect_quality_encoding, normalize_qualities
+
+    # Made-up qualities: an empty string in a Phred+64 chunk, and a chunk of only empty strings.
+    rows = spark.createDataFrame([("a", ""), ("a", "hhhh"), ("b", "")], "chunk string, qual string")
+    encodings = detect_quality_encoding(rows)
+    assert {r.chunk: r.max_qual for r in encodings.collect()} == {"a": 71, "b": None}
+    good, bad = normalize_qualities(rows, encodings)
+    assert sorted(r.qual for r in good.collect()) == ["", "", "IIII"] and bad.count() == 0
+
+
+def test_duplicate_metrics_of_nothing_is_one_row(spark, sf001):
+    from genoframe.operators.duplicates import duplicate_metrics
+
+    (row,) = duplicate_metrics(T.sam_records(spark, sf001).where("false")).collect()
+    assert (row.library, row.unpaired_reads, row.read_pairs, row.dup_fraction) == (None, 0, 0, None)
