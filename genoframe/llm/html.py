@@ -182,8 +182,10 @@ def main_text(page: str, weights: Weights) -> str:
 
 def labelled_pages(pages: DataFrame, limit: int = LABELLED_PAGES) -> list[str]:
     """At most ``limit`` pages with an ``article`` element, picked by a hash of their address."""
-    labelled = pages.where(F.col("html").contains("<article"))
-    return [row.html for row in labelled.orderBy(F.xxhash64("page_id", "url")).limit(limit).select("html").collect()]
+    labelled = pages.where(F.col("html").contains("<article")).withColumn("__order", F.xxhash64("page_id", "url"))
+    # Every task sends its smallest hashes, so those are settled before any page is fetched.
+    last = labelled.select("__order").orderBy("__order").limit(limit).agg(F.max("__order")).first()[0]
+    return [row.html for row in labelled.where(F.col("__order") <= F.lit(last)).select("html").limit(limit).collect()]
 
 
 def extract_main_text(pages: DataFrame, weights: Weights | None = None) -> DataFrame:
