@@ -7,13 +7,15 @@ similarity. Texts that agree on a whole band meet, and pairs count only after
 their true similarity is worked out from the texts.
 
 A band may be shared by very many texts. Its members are compared with one
-leader, the rest with ``LEADERS`` among themselves, and so on until all are
-placed, so the pairs of a large group are never all formed.
+leader, which joins most of them into groups. What is left between groups is
+settled exactly: similar texts share one of their rarest shingles, and only
+texts of different groups that do are compared. So the pairs of a large group
+are never all formed, and no link between groups is lost.
 """
 
 from __future__ import annotations
 
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,6 @@ BANDS = 12
 BAND_SAMPLES = 3
 #: Counters of document frequencies. Words share a counter where their hashes fall together.
 FREQUENCY_CELLS = 1 << 16
-#: Leaders that the members of a band are compared with at once, after the first.
-LEADERS = 32
 _DRAWS = 1 << 13
 
 
@@ -137,29 +137,61 @@ def weighted_jaccard(left: Block, right: Block, weights: np.ndarray) -> np.ndarr
     return common / np.maximum(sums[0] + sums[1] - common, 1e-12)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
-    """``pairs`` (node, leader) with ``linked``: whether the two texts are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``pairs`` (node, leader) with the ``similarity`` of the two texts."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        linked = []
+        found = [np.zeros(0)]
         for at in range(0, batch.num_rows, 128):
             part = batch.slice(at, 128)
             left, right = (next(blocks(part.column(c), 1 << 62)) for c in ("text", "leader_text"))
-            linked.append(weighted_jaccard(left, right, weights) >= least)
+            found.append(weighted_jaccard(left, right, weights))
         return pa.RecordBatch.from_arrays(
-            [batch.column("node"), batch.column("leader"), pa.array(np.concatenate(linked))], names=["node", "leader", "linked"]
+            [batch.column("node"), batch.column("leader"), pa.array(np.concatenate(found))], names=["node", "leader", "similarity"]
         )
 
-    both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    return map_batches(both.select("node", "leader", "text", "leader_text"), work, "node long, leader long, linked boolean")
+    # Pairs are small and the work on each is not, so they are dealt out by number instead of by size.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = pairs.repartition(tasks, "node").join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
+    return map_batches(both.select("node", "leader", "text", "leader_text"), work, "node long, leader long, similarity double")
+
+
+def _rare_shingles(texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """Bands (band, node, root, total, after) in which any two of ``texts`` meet that are similar enough.
+
+    With shingles in one fixed order, the first that two similar texts share has at most
+    ``1 - least`` of either text's weight before it. Rare ones come first, so texts
+    that differ in more than that rarely meet, however many have the rest in common.
+    ``total`` is the text's weight and ``after`` what is left of it from the shingle on.
+    """
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts, at = [], 0
+        for block in blocks(batch.column("text")):
+            text, hashes, weight = shingles(block, weights)
+            parts.append((text + at, hashes.view(np.int64), weight))
+            at += block.n_texts
+        text, hashes, weight = (np.concatenate(column) for column in zip(*parts, strict=True))
+        rows = batch.select(["node", "root"]).take(pa.array(text))
+        return pa.RecordBatch.from_arrays([*rows.columns, pa.array(hashes), pa.array(weight)], names=["node", "root", "band", "weight"])
+
+    found = stored(map_batches(texts.select("node", "root", "text"), work, "node long, root long, band long, weight double"), "shingles")
+    shared = found.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    total = found.groupBy("node").agg(F.sum("weight").alias("total"))
+    common = found.join(shared, "band")
+    alone = total.join(common.groupBy("node").agg(F.sum("weight").alias("common")), "node").where(F.col("common") >= least * F.col("total") - 1e-6)
+    after = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("size"), F.desc("band")))
+    first = common.join(alone, "node").withColumn("after", after).where(F.col("after") >= least * F.col("total") - 1e-6)
+    return first.select("band", "node", "root", "total", "after")
 
 
 def similar_texts(documents: DataFrame, least: float = MIN_SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """Distinct texts and the links between them.
+    """Distinct texts and the groups that they form.
 
     Returns a table of ``doc_id`` and ``node`` (the text's 64-bit hash, null for
-    a text without words) for every input row, and one of links ``a``, ``b``
-    that join texts of a weighted Jaccard similarity of ``least`` or more.
+    a text without words) for every input row, and one of ``node`` and ``root``
+    for the texts that a weighted Jaccard similarity of ``least`` or more joins
+    to others, directly or through a chain.
     """
     weights = document_frequencies(documents)
     rows = documents.select("doc_id", "text", F.xxhash64("text").alias("node"))
@@ -180,24 +212,30 @@ def similar_texts(documents: DataFrame, least: float = MIN_SIMILARITY) -> tuple[
     members = stored(members.join(rank, "node").select("band", "node", "rank"), "bands")
     texts = stored(rows.join(rank.select("node"), "node", "left_semi").select("node", "text").dropDuplicates(["node"]), "candidates")
 
-    links, size = [], 1
-    above = F.struct("leader_rank", "leader") > F.struct("rank", "node")
-    order = Window.partitionBy("band").orderBy(F.desc("rank"), F.desc("node"))
-    while True:
-        top = members.withColumn("at", F.row_number().over(order)).where(F.col("at") <= size)
-        leaders = top.select("band", F.col("node").alias("leader"), F.col("rank").alias("leader_rank"))
-        led = stored(members.join(leaders, "band").where(above).select("band", "node", "rank", "leader"), "bands")
-        checked = stored(_verified(led.select("node", "leader").distinct(), texts, weights, least), "links")
-        if checked.isEmpty():
-            break
-        links.append(checked.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b")))
-        # Leaders have met their whole band. The rest goes on without them and those that found one.
-        placed = led.join(checked.where("linked"), ["node", "leader"], "left_semi").select("band", "node")
-        done = placed.union(leaders.select("band", "leader"))
-        members = stored(led.select("band", "node", "rank").distinct().join(done, ["band", "node"], "left_anti"), "bands")
-        size = LEADERS
-    found = reduce(DataFrame.union, links) if links else checked.select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    return signed.select("doc_id", "node"), found
+    linked = F.col("similarity") >= least
+    leader = F.max(F.struct("rank", "node"))["node"].alias("leader")
+    led = members.join(members.groupBy("band").agg(leader), "band").where("node <> leader").select("node", "leader").distinct()
+    links = stored(_compared(led, texts, weights), "links").where(linked).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    roots = connected_components(links)
+
+    # Two texts of a band that are in different groups by now may still be similar.
+    grouped = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    open_bands = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high AND n > 2")
+    left = stored(grouped.join(open_bands, "band", "left_semi").select("node", "root").distinct(), "bands")
+    keyed = stored(_rare_shingles(texts.join(left, "node"), weights, least), "bands")
+    sizes = keyed.groupBy("band", "root").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    # Members of a band's largest group are never compared with each other.
+    small = keyed.join(main, "band").where("root <> main").selectExpr(
+        "band", "main", "node AS leader", "root AS leader_root", "total AS leader_total", "after AS leader_after"
+    )
+    # From the first shingle that two texts share, both must have as much left as similar texts have in common.
+    enough = F.least("after", "leader_after") >= least / (1 + least) * (F.col("total") + F.col("leader_total")) - 1e-6
+    across = keyed.join(small, "band").where("(root = main OR root < leader_root) AND root <> leader_root").where(enough)
+    rest = stored(_compared(across.select("node", "leader").distinct(), texts, weights), "links").where(linked)
+    if not rest.isEmpty():
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest.select("node", "leader")))
+    return signed.select("doc_id", "node"), roots
 
 
 def duplicate_classes(documents: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
@@ -208,8 +246,7 @@ def duplicate_classes(documents: DataFrame, least: float = MIN_SIMILARITY) -> Da
     among them, resemble nothing: each is a class of its own. Words are compared
     without punctuation, with A-Z as a-z.
     """
-    rows, links = similar_texts(documents, least)
-    roots = connected_components(links)
+    rows, roots = similar_texts(documents, least)
     placed = rows.join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
     classes = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return placed.join(classes, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
@@ -221,8 +258,8 @@ def keep_one_of_each(documents: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     Of rows that repeat a doc_id and its text one stays. Rows without doc_id
     count as larger than all others.
     """
-    rows, links = similar_texts(documents, least)
-    placed = rows.join(connected_components(links), "node", "left").where("node IS NOT NULL")
+    rows, roots = similar_texts(documents, least)
+    placed = rows.join(roots, "node", "left").where("node IS NOT NULL")
     first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "node")
     kept = placed.groupBy(F.coalesce("root", "node").alias("root")).agg(F.min(first).alias("first")).select("first.node", F.col("first.doc_id").alias("kept_id"))
     keyed = documents.withColumn("__node", F.xxhash64("text"))
