@@ -223,6 +223,12 @@ def similar_texts(documents: DataFrame, least: float = MIN_SIMILARITY) -> tuple[
     open_bands = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high AND n > 2")
     left = stored(grouped.join(open_bands, "band", "left_semi").select("node", "root").distinct(), "bands")
     keyed = stored(_rare_shingles(texts.join(left, "node"), weights, least), "bands")
+    # One leader a band again, so that most of these texts are in one group before groups are compared.
+    first = keyed.groupBy("band").agg(F.max(F.struct("after", "node", "root")).alias("l")).select("band", "l.node", "l.root")
+    led = keyed.join(first.toDF("band", "leader", "leader_root"), "band").where("root <> leader_root").select("node", "leader").distinct()
+    links = stored(_compared(led, texts, weights), "links").where(linked).select("node", "leader")
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+    keyed = keyed.withColumnRenamed("root", "own").join(roots, "node", "left").withColumn("root", F.coalesce("root", "own")).drop("own")
     sizes = keyed.groupBy("band", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
     # Members of a band's largest group are never compared with each other.
