@@ -245,6 +245,40 @@ def _mate_summary(primary: DataFrame) -> DataFrame:
     )
 
 
+def _with_mate(aln: DataFrame) -> DataFrame:
+    """Primary rows with their ``_end`` and ``_mate``, the primary row of the other mate or null."""
+    primary = aln.where(is_primary("flag")).withColumn("_end", alignment_end("start", "cigar"))
+    mates = _mate_summary(primary.select("chunk", "qname", "flag", "contig", "start", "_end"))
+    is_first = has_flag("flag", FIRST_OF_PAIR) & lacks_flag("flag", SECOND_OF_PAIR)
+    is_second = has_flag("flag", SECOND_OF_PAIR) & lacks_flag("flag", FIRST_OF_PAIR)
+    mate = F.when(is_first, F.col("_m2")).when(is_second, F.col("_m1"))
+    return primary.join(mates, ["chunk", "qname"], "left").withColumn("_mate", mate).drop("_m1", "_m2")
+
+
+def set_pair_flags(aln: DataFrame, max_insert: int = 1000) -> DataFrame:
+    """Primary rows with bits 2, 8 and 32 of ``flag`` set anew; ``old_flag`` keeps the stored one.
+
+    Bit 8 tells that the mate is unmapped and bit 32 that it is reversed. Bit 2
+    marks a proper pair: both mates on one contig, facing each other, and at most
+    ``max_insert`` bases from end to end. Without a mate all three are clear.
+    """
+    rows = _with_mate(aln)
+    mate, reverse = F.col("_mate"), has_flag("flag", REVERSE)
+    forward_start = F.when(reverse, mate["start"]).otherwise(F.col("start"))
+    reverse_end = F.when(reverse, F.col("_end")).otherwise(mate["end"])
+    insert = F.greatest("_end", mate["end"]) - F.least("start", mate["start"]) + 1
+    placed = F.col("start").isNotNull() & F.col("_end").isNotNull() & mate["start"].isNotNull() & mate["end"].isNotNull()
+    proper = (
+        placed & lacks_flag("flag", UNMAPPED) & lacks_flag(mate["flag"], UNMAPPED) & (F.col("contig") == mate["contig"])
+        & (reverse != has_flag(mate["flag"], REVERSE)) & (forward_start <= reverse_end) & (insert <= max_insert)
+    )
+    bits = {2: proper, 8: has_flag(mate["flag"], UNMAPPED), 32: has_flag(mate["flag"], REVERSE)}
+    flag = F.col("flag").bitwiseAND(F.lit(~sum(bits)))
+    for bit, holds in bits.items():
+        flag = flag.bitwiseOR(F.when(holds, bit).otherwise(0))
+    return rows.withColumns({"old_flag": F.col("flag"), "flag": flag}).drop("_mate", "_end")
+
+
 def pair_mates(aln: DataFrame) -> DataFrame:
     """Fill mate contig, start, strand and template length of primary rows.
 
@@ -255,12 +289,9 @@ def pair_mates(aln: DataFrame) -> DataFrame:
     supplementary are not returned. The per-pair summary is a partial
     aggregate, so exact copies collapse before the shuffle.
     """
-    primary = aln.where(is_primary("flag")).withColumn("_end", alignment_end("start", "cigar"))
-    mates = _mate_summary(primary.select("chunk", "qname", "flag", "contig", "start", "_end"))
-    joined = primary.join(mates, ["chunk", "qname"], "left")
+    joined = _with_mate(aln)
     is_first = has_flag("flag", FIRST_OF_PAIR) & lacks_flag("flag", SECOND_OF_PAIR)
-    is_second = has_flag("flag", SECOND_OF_PAIR) & lacks_flag("flag", FIRST_OF_PAIR)
-    mate = F.when(is_first, F.col("_m2")).when(is_second, F.col("_m1"))
+    mate = F.col("_mate")
     both_mapped = lacks_flag("flag", UNMAPPED) & lacks_flag(mate["flag"], UNMAPPED)
     same_contig = F.col("contig") == mate["contig"]
     left = F.least(F.col("start"), mate["start"])

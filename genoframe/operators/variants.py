@@ -110,6 +110,26 @@ def mask_known_sites(calls: DataFrame, known: DataFrame) -> DataFrame:
     return kept.drop("start", "end")
 
 
+def annotate_known_ids(calls: DataFrame, known: DataFrame) -> DataFrame:
+    """Calls with ``known_ids``, the identifiers of the known variants that they match, and ``is_known``.
+
+    A site matches when contig, pos and ref are equal and it shares an allele of
+    ``alt``. Identifiers are distinct, in text order and joined by ``;``, or null
+    if no matching site has one. Every call stays, once. Only distinct calls meet the sites.
+    """
+    key = ["contig", "pos", "ref", "alt"]
+    allele = F.explode(F.array_distinct(F.split("alt", ","))).alias("allele")
+    sites = known.select("contig", "pos", "ref", "id", allele)
+    ids = F.array_sort(F.collect_set("id"))
+    found = (
+        calls.select(*key).distinct().select(*key, allele)
+        .join(sites, ["contig", "pos", "ref", "allele"])
+        .groupBy(*key)
+        .agg(F.when(F.size(ids) > 0, F.array_join(ids, ";")).alias("known_ids"), F.lit(True).alias("is_known"))
+    )
+    return calls.join(found, key, "left").withColumn("is_known", F.coalesce("is_known", F.lit(False)))
+
+
 def calls_in_targets(calls: DataFrame, targets: DataFrame) -> DataFrame:
     """Calls whose reference span shares a position with some target, each once."""
     spans = reference_span_rows(calls)

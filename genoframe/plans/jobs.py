@@ -135,6 +135,12 @@ def pair_mates(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("chunk", "qname", "flag", "mate_contig", "mate_start", "mate_reverse", "tlen")
 
 
+def set_pair_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary reads with their proper-pair and mate flags set anew."""
+    sam = T.sam_records(spark, data_dir, ["chunk", "qname", "flag", "contig", "start", "cigar"])
+    return A.set_pair_flags(sam).select("chunk", "qname", "contig", "start", "old_flag", "flag")
+
+
 def sort_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows per region in (contig_idx, start, qname, flag) order, with their place."""
     kept = kept_rows(spark, data_dir, ["qname", "flag", "contig", "start"])
@@ -370,6 +376,12 @@ def mask_known_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.mask_known_sites(calls, T.known_sites(spark, data_dir))
 
 
+def annotate_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call with the identifiers of the known variants it matches."""
+    found = V.annotate_known_ids(T.sample_calls(spark, data_dir), T.known_sites(spark, data_dir).select("contig", "pos", "ref", "alt", "id"))
+    return found.select("contig", "pos", "ref", "alt", "known_ids", "is_known")
+
+
 def calls_in_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls whose reference span touches a target."""
     calls = T.sample_calls(spark, data_dir).select("contig", "pos", "ref", "alt", "qual")
@@ -457,7 +469,7 @@ def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     reads = prepared_reads(spark, data_dir)
     intervals = PL.calling_intervals(reads, targets(spark, data_dir))
     restricted = PL.restrict_reads(reads, intervals)
-    obs = PL.observations_in(O.base_observations(restricted, reference(spark, data_dir)), intervals)
+    obs = PL.observations_in(restricted, reference(spark, data_dir), intervals)
     return C.call_variants(C.pileup(obs))
 
 

@@ -576,6 +576,17 @@ WITH {KEPT_CTE}
 SELECT chunk, qname, flag, contig, contig_idx, start, mapq, cigar FROM kept
 """
 
+ANNOTATE_KNOWN_IDS_SQL = """
+WITH calls AS (SELECT row_number() OVER () AS n, contig, pos, ref, alt FROM sample_calls),
+matches AS (
+    SELECT c.n, k.id FROM calls c JOIN known_sites k
+    ON k.contig = c.contig AND k.pos = c.pos AND k.ref = c.ref
+    AND list_has_any(string_split(k.alt, ','), string_split(c.alt, ','))
+),
+ids AS (SELECT n, string_agg(DISTINCT id, ';' ORDER BY id) AS known_ids FROM matches GROUP BY n)
+SELECT contig, pos, ref, alt, known_ids, ids.n IS NOT NULL AS is_known FROM calls LEFT JOIN ids ON ids.n = calls.n
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "count_by_contig": COUNT_BY_CONTIG_SQL,
     "assign_regions": ASSIGN_REGIONS_SQL,
@@ -604,6 +615,7 @@ ORACLE_SQL: dict[str, str] = {
     "merge_padded_intervals": MERGE_PADDED_INTERVALS_SQL,
     "mask_known_sites": MASK_KNOWN_SITES_SQL,
     "calls_in_targets": CALLS_IN_TARGETS_SQL,
+    "annotate_known_ids": ANNOTATE_KNOWN_IDS_SQL,
     "pair_mates": PAIR_MATES_SQL,
     "mark_duplicates": MARK_DUPLICATES_SQL,
     "duplicate_rate_by_chunk": DUPLICATE_RATE_BY_CHUNK_SQL,

@@ -69,23 +69,22 @@ def restrict_reads(reads: DataFrame, intervals: DataFrame) -> DataFrame:
     return I.restrict_to_intervals(with_end, intervals).drop("end")
 
 
-def observations_in(obs: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Observations whose position lies in some interval."""
-    points = obs.withColumn("start", F.col("pos")).withColumn("end", F.col("pos"))
-    return I.overlapping(points, intervals, "left_semi", span=1).drop("start", "end")
+def observations_in(reads: DataFrame, tiles: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Evidence of the reads at positions that lie in some interval.
 
-
-def mask_known(obs: DataFrame, known: DataFrame) -> DataFrame:
-    """Observations at positions that no known variant site covers."""
-    sites = V.reference_span_rows(known.select("contig", "pos", "ref")).select("contig", "start", "end")
-    points = obs.withColumn("start", F.col("pos")).withColumn("end", F.col("pos"))
-    longest = sites.agg(F.max(F.col("end") - F.col("start") + 1)).first()[0] or 1
-    return I.overlapping(points, sites, "left_anti", span=max(int(longest), 1)).drop("start", "end")
+    Bases elsewhere are never formed, as the reference is masked before the
+    reads meet it. Only the indels, few beside the bases, are joined to the intervals.
+    """
+    obs = O.base_observations(reads, tiles, shown=O.mask_tiles(tiles, intervals, inside=False))
+    points = obs.where("kind = 'indel'").withColumn("start", F.col("pos")).withColumn("end", F.col("pos"))
+    indels = I.overlapping(points, intervals, "left_semi", span=1).drop("start", "end")
+    return obs.where("kind = 'base'").unionByName(indels)
 
 
 def learn_recalibration(reads: DataFrame, tiles: DataFrame, known: DataFrame) -> DataFrame:
-    obs = O.base_observations(reads, tiles)
-    return RC.recalibration_table(mask_known(obs, known))
+    """Error table of the bases at positions that no known variant site covers."""
+    sites = V.reference_span_rows(known.select("contig", "pos", "ref"))
+    return RC.recalibration_table(O.base_observations(reads, tiles, shown=O.mask_tiles(tiles, sites)))
 
 
 def recalibrate(reads: DataFrame, tiles: DataFrame, known: DataFrame, checkpoint: bool = True) -> DataFrame:
@@ -99,8 +98,7 @@ def recalibrate(reads: DataFrame, tiles: DataFrame, known: DataFrame, checkpoint
 
 
 def call_from_reads(reads: DataFrame, tiles: DataFrame, intervals: DataFrame) -> DataFrame:
-    obs = observations_in(O.base_observations(reads, tiles), intervals)
-    calls = C.call_variants(C.pileup(obs))
+    calls = C.call_variants(C.pileup(observations_in(reads, tiles, intervals)))
     return V.filter_calls(calls, emit_conf=EMIT_CONF, call_conf=CALL_CONF)
 
 

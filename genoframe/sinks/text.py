@@ -2,8 +2,9 @@
 
 Ordered text output is written from range-partitioned, sorted data: part
 files are ordered by name, so reading them in name order gives the file in
-order. ``single_file`` sorts and then coalesces into one writer, which keeps
-the order and suits call sets, whose size follows the genome, not the reads.
+order. A single VCF, and the VCF of a region, is sorted by the one task that
+writes it, which spills to disk. That suits call sets, whose size follows the
+genome, not the reads.
 """
 
 from __future__ import annotations
@@ -114,10 +115,8 @@ def write_vcf(
     if header:
         head = vcf_header(contigs).select(F.lit(0).alias("_part"), F.col("_hdr").alias("_idx"), "value")
         lines = head.unionByName(body)
-    ordered = lines.orderBy("_part", "_idx").select("value")
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("errorifexists").text(path)
+    ordered = lines.repartition(1).sortWithinPartitions("_part", "_idx") if single_file else lines.orderBy("_part", "_idx")
+    ordered.select("value").write.mode("errorifexists").text(path)
 
 
 def write_region_vcfs(
@@ -145,5 +144,5 @@ def write_region_vcfs(
         "value",
     )
     lines = head.unionByName(body)
-    ordered = lines.repartitionByRange("region", "_part", "_idx").sortWithinPartitions("region", "_part", "_idx")
+    ordered = lines.repartition(n_regions, "region").sortWithinPartitions("region", "_part", "_idx")
     ordered.select("region", "value").write.mode("errorifexists").partitionBy("region").text(path)
