@@ -29,7 +29,7 @@ from genoframe.operators import quality as Q
 from genoframe.operators import realign as RA
 from genoframe.operators import recalibration as RC
 from genoframe.operators import variants as V
-from genoframe.session import cut_lineage
+from genoframe.session import cut_lineage, run_dir
 
 # Confidence thresholds for emitting and for passing a call.
 EMIT_CONF = 30.0
@@ -69,13 +69,21 @@ def restrict_reads(reads: DataFrame, intervals: DataFrame) -> DataFrame:
     return I.restrict_to_intervals(with_end, intervals).drop("end")
 
 
+def masked_reference(tiles: DataFrame, intervals: DataFrame, inside: bool = True) -> DataFrame:
+    """Masked tiles, stored so that the planner knows their size when it joins the reads to them."""
+    masked = O.mask_tiles(tiles, intervals, inside)
+    path = run_dir(tiles.sparkSession, "masked_reference")
+    masked.write.parquet(path)
+    return tiles.sparkSession.read.schema(masked.schema).parquet(path)
+
+
 def observations_in(reads: DataFrame, tiles: DataFrame, intervals: DataFrame) -> DataFrame:
     """Evidence of the reads at positions that lie in some interval.
 
     Bases elsewhere are never formed, as the reference is masked before the
     reads meet it. Only the indels, few beside the bases, are joined to the intervals.
     """
-    obs = O.base_observations(reads, tiles, shown=O.mask_tiles(tiles, intervals, inside=False))
+    obs = O.base_observations(reads, tiles, shown=masked_reference(tiles, intervals, inside=False))
     points = obs.where("kind = 'indel'").withColumn("start", F.col("pos")).withColumn("end", F.col("pos"))
     indels = I.overlapping(points, intervals, "left_semi", span=1).drop("start", "end")
     return obs.where("kind = 'base'").unionByName(indels)
@@ -84,7 +92,7 @@ def observations_in(reads: DataFrame, tiles: DataFrame, intervals: DataFrame) ->
 def learn_recalibration(reads: DataFrame, tiles: DataFrame, known: DataFrame) -> DataFrame:
     """Error table of the bases at positions that no known variant site covers."""
     sites = V.reference_span_rows(known.select("contig", "pos", "ref"))
-    return RC.recalibration_table(O.base_observations(reads, tiles, shown=O.mask_tiles(tiles, sites)))
+    return RC.recalibration_table(O.base_observations(reads, tiles, shown=masked_reference(tiles, sites)))
 
 
 def recalibrate(reads: DataFrame, tiles: DataFrame, known: DataFrame, checkpoint: bool = True) -> DataFrame:
