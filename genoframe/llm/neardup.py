@@ -15,8 +15,6 @@ are never all formed, and no link between groups is lost.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
@@ -34,7 +32,9 @@ BANDS = 12
 BAND_SAMPLES = 3
 #: Counters of document frequencies. Words share a counter where their hashes fall together.
 FREQUENCY_CELLS = 1 << 16
-_DRAWS = 1 << 13
+_SPREAD = 0x9E3779B97F4A7C15
+#: Shingles sampled at a time, so that their draws stay in the processor's cache.
+_CACHED = 1 << 15
 
 
 def document_frequencies(documents: DataFrame) -> np.ndarray:
@@ -91,13 +91,21 @@ def shingles(block: Block, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return text[once], hashes[once], times[once] * np.round(idf[once], 3)
 
 
-@cache
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random numbers of the sampler: rows are picked by shingle, columns are samples."""
-    random = np.random.Generator(np.random.PCG64(11))
-    shape = (BANDS * BAND_SAMPLES, _DRAWS)
-    r = random.gamma(2, 1, shape).astype(np.float32)
-    return r, np.log(random.gamma(2, 1, shape)).astype(np.float32), random.random(shape, np.float32)
+def _draws(hashes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random numbers of sample ``k`` for each shingle, from all bits of its hash.
+
+    Two exponential draws, whose sum is the sampler's r and whose first is r times
+    its beta, and the logarithm of a gamma draw. No two shingles share them, however
+    long the text.
+    """
+    bits = mix(hashes + np.uint64((2 * k + 1) * _SPREAD % 2**64))
+    one, two, three, four = (
+        (half.astype(np.float32) + np.float32(0.5)) * np.float32(2**-32)
+        for word in (bits, mix(bits + np.uint64(_SPREAD)))
+        for half in (word >> np.uint64(32), word & np.uint64(0xFFFFFFFF))
+    )
+    gamma = np.maximum(-np.log(three * four), np.float32(2**-25))
+    return np.maximum(-np.log(one), np.float32(2**-25)), -np.log(two), np.log(gamma)
 
 
 def band_keys(block: Block, weights: np.ndarray) -> np.ndarray:
@@ -106,16 +114,19 @@ def band_keys(block: Block, weights: np.ndarray) -> np.ndarray:
     out = np.zeros((block.n_texts, BANDS), np.uint64)
     if not len(text):
         return out
-    spread = np.uint64(0x9E3779B97F4A7C15)
+    spread = np.uint64(_SPREAD)
     heads = np.flatnonzero(np.diff(text, prepend=-1))
-    row = (hashes >> np.uint64(40)).astype(np.int64) % _DRAWS
     log_weight = np.log(weight).astype(np.float32)
     number = np.arange(len(text))
     joined = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(heads), 1))
-    for k, (r, log_c, beta) in enumerate(zip(*_draws(), strict=True)):
-        r, beta = r[row], beta[row]
-        step = np.floor(log_weight / r + beta)
-        value = log_c[row] - r * (step - beta + np.float32(1))
+    value, step = np.empty((2, len(text)), np.float32)
+    for k in range(BANDS * BAND_SAMPLES):
+        for at in range(0, len(text), _CACHED):
+            part = slice(at, at + _CACHED)
+            first, second, log_c = _draws(hashes[part], k)
+            r = first + second
+            step[part] = np.floor((log_weight[part] + first) / r)
+            value[part] = log_c + first - r * (step[part] + np.float32(1))
         # As integers in the same order, values leave room for the shingle's number below them.
         bits = value.view(np.int32)
         bits ^= (bits >> 31) & 0x7FFFFFFF
