@@ -14,7 +14,7 @@ import base64
 import itertools
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import cache
 
@@ -30,8 +30,6 @@ SEQUENCE_TOKENS = 2048
 #: The token that ends every document.
 END_ID = 0
 GROUP_PIECES = 10_000
-#: Passes of the local search over a group. It stops sooner at the fewest possible bins.
-SEARCH_PASSES = 8
 #: Places in the word cache that each worker keeps.
 CACHED_WORDS = 1 << 21
 
@@ -187,56 +185,62 @@ def best_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(full: list[int], poor: list[int], room: int, lengths: Sequence[int]) -> bool:
-    """Make ``full`` fuller, by at most ``room``, with items of the emptier bin ``poor``; false if nothing fits.
-
-    Tries a move, an exchange of one for one, and one of two for one, and takes
-    the change that fills most.
-    """
-    best, change = 0, None
-    give = {lengths[i]: i for i in full}
-    take = {lengths[i]: i for i in poor}
-    singles = [(size, (i,)) for size, i in take.items()]
-    pairs = [(lengths[i] + lengths[j], (i, j)) for n, i in enumerate(poor) for j in poor[n + 1 :]]
-    for size, items in singles:
-        if best < size <= room:
-            best, change = size, (items, ())
-    for size, items in singles + pairs:
-        for out, i in give.items():
-            if best < size - out <= room:
-                best, change = size - out, (items, (i,))
-    if change is None:
-        return False
-    taken, given = change
-    for i in taken:
-        poor.remove(i)
-        full.append(i)
-    for i in given:
-        full.remove(i)
-        poor.append(i)
-    return True
+def _offers(sizes: list[int], capacity: int) -> tuple[np.ndarray, dict[int, tuple[int, ...]]]:
+    """What a bin can give away, one item or two: the largest total up to each size, and the item sizes of each total."""
+    few = [size for size, n in Counter(sizes).items() for _ in range(min(n, 2))]
+    offers = {a + b: (a, b) for a, b in itertools.combinations(few, 2)} | {size: (size,) for size in few}
+    largest = np.zeros(capacity + 1, np.int64)
+    totals = np.fromiter(offers, np.int64)
+    largest[totals] = totals
+    return np.maximum.accumulate(largest), offers
 
 
 def pack(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Pack items into few bins: best fit, then local search between the bins that have room."""
+    """Pack items into few bins: best fit, then local search.
+
+    A bin gives one item or two to another, for none or one in return, where that
+    raises the sum of squared fills. The emptiest bins give first. The search ends at
+    the fewest possible bins, or when no bin has such an exchange left.
+    """
     bins = best_fit(lengths, capacity)
     fewest = -(-sum(lengths) // capacity)
-    fill = lambda items: sum(lengths[i] for i in items)
-    for _ in range(SEARCH_PASSES):
-        if len(bins) <= fewest:
-            break
-        # The emptiest bin gives its items away to those that have room, fullest first.
-        bins.sort(key=fill, reverse=True)
-        poor, changed = bins[-1], False
-        for other in bins[:-1]:
-            while poor and (room := capacity - fill(other)) and fill(other) >= fill(poor) and _exchange(other, poor, room, lengths):
+    if len(bins) <= fewest:
+        return bins
+    n = len(lengths)
+    # Each bin also has an item of size 0, to give in return for nothing.
+    sizes = np.concatenate((np.asarray(lengths, np.int64), np.zeros(len(bins), np.int64)))
+    where = np.concatenate((np.zeros(n, np.int64), np.arange(len(bins))))
+    for number, items in enumerate(bins):
+        where[items] = number
+    fills = np.bincount(where, sizes, len(bins)).astype(np.int64)
+    used, changed = len(bins), True
+    while changed and used > fewest:
+        changed = False
+        for poor in np.argsort(fills, kind="stable").tolist():
+            while used > fewest and 0 < fills[poor] < capacity:
+                largest, offers = _offers([lengths[i] for i in bins[poor]], capacity)
+                open_items = np.flatnonzero(((fills < capacity) & (fills > 0))[where])
+                owner, size = where[open_items], sizes[open_items]
+                more = largest[size + capacity - fills[owner]] - size
+                gain = np.where((more > 0) & (owner != poor), more * (fills[owner] - fills[poor] + more), 0)
+                best = int(np.argmax(gain))
+                if gain[best] <= 0:
+                    break
                 changed = True
-            if not poor:
-                break
-        bins = [items for items in bins if items]
-        if not changed:
-            break
-    return bins
+                item, other = int(open_items[best]), int(owner[best])
+                for wanted in offers[int(size[best] + more[best])]:
+                    given = next(i for i in bins[poor] if lengths[i] == wanted)
+                    bins[poor].remove(given)
+                    bins[other].append(given)
+                    where[given] = other
+                if item < n:
+                    bins[other].remove(item)
+                    bins[poor].append(item)
+                    where[item] = poor
+                fills[other] += more[best]
+                fills[poor] -= more[best]
+                used -= not bins[poor]
+    return [items for items in bins if items]
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
