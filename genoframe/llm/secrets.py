@@ -33,9 +33,14 @@ _ACCESS = re.compile(rb"AKIA[A-Z0-9]{%d,}" % (MIN_ACCESS - 4))
 _HEX = np.isin(np.arange(256), np.frombuffer(b"0123456789abcdef", np.uint8))
 _SEPARATOR = np.isin(np.arange(256), np.frombuffer(b":=", np.uint8))
 
-#: name, separator, then a quoted literal or a bare value.
+#: A type between a name and its value, as in ``name: str | None =``, ``name: &'static str =`` or ``name string =``.
+_TYPE = (
+    rb"""(?::[ \t]*+[&*]*+(?:'\w++[ \t]++)?[A-Za-z_][^\s"'`=:;,(){}|]*+(?:[ \t]*+[|,][ \t]*+[^\s"'`=:;,(){}|]++)*+|[ \t]++string)"""
+    rb"""(?:[ \t]++=(?![=>])|=(?=[ \t]*+["']))[ \t]*+"""
+)
+#: name, which may be a quoted key in brackets, separator, then a quoted literal or a bare value.
 _PAIR = re.compile(
-    rb"""([A-Za-z_][A-Za-z0-9_.-]*+)["']?[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+"""
+    rb"""([A-Za-z_][A-Za-z0-9_.-]*+)(?:["'](?:[ \t]*+\])?+)?(?:""" + _TYPE + rb"""|[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+)"""
     rb"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"'`,;(){}\[\]<>]++))"""
 )
 #: How sensitive a part of a name is, from 0 to 1.
