@@ -50,6 +50,10 @@ NOISE = frozenset(
 CONTENT = frozenset("article body content entry main post story text".split())
 #: Context of noise within content: such words are left out and cost nothing.
 CUT = "cut"
+#: Context of an ``article`` or ``main`` in a container that is named like noise.
+INNER = "content.inner"
+#: First parts of class names that tell what a container has beside it or in it, not what it is.
+_LAYOUT = frozenset("has with no without".split())
 _NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 Weights = dict[str, float]
@@ -57,7 +61,11 @@ Weights = dict[str, float]
 
 def _role(tag: str, attributes: str) -> str:
     """Context that a container gives its words, or '' if it adds none."""
-    parts = [p.lower() for m in _ATTRIBUTE.finditer(attributes) for p in _NAME_PARTS.findall(m[1] or m[2] or m[3] or "")]
+    if tag == "body":
+        return ""
+    names = [name for m in _ATTRIBUTE.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
+    split = [[p.lower() for p in _NAME_PARTS.findall(name)] for name in names]
+    parts = [p for name in split if name and name[0] not in _LAYOUT for p in name]
     for part in parts:
         if part in NOISE:
             return f"noise.{part}"
@@ -102,7 +110,9 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
                 role = ""
             if role.startswith("noise.") and context.startswith("content."):
                 role = CUT
-            if context.startswith("noise.") or context == CUT:
+            if context.startswith("noise."):
+                role = INNER if role in ("content.article", "content.main") else ""
+            elif context == CUT:
                 role = ""
             stack.append((tag, context))
             hidden += tag in HIDDEN
@@ -132,8 +142,8 @@ def fit_weights(pages: Iterable[str]) -> Weights:
         for kind, value, context in _tokens(page):
             if kind == "break" and value == "article":
                 depth = 1 - depth
-            elif kind == "text":
-                (inside if depth else outside)[context] += len(value.split())
+            elif kind == "text" and (n := len(value.split())):
+                (inside if depth else outside)[context] += n
     weights = {}
     for key in (inside.keys() | outside.keys()) - {CUT}:
         odds = math.log((inside[key] + 1) / (outside[key] + 1))
@@ -141,6 +151,22 @@ def fit_weights(pages: Iterable[str]) -> Weights:
     return weights
 
 
+def _page_weights(tokens: Iterable[tuple[str, str, str]], weights: Weights) -> Weights:
+    """``weights`` for one page, in which the context that leads it never counts against its words.
+
+    An ``article`` leads, then ``main``. Without either, the largest of named content,
+    plain text and articles within noise does; such articles are noise elsewhere.
+    """
+    words = Counter()
+    for kind, value, context in tokens:
+        if kind == "text":
+            words[context] += len(value.split())
+    marked = [key for key in ("content.article", "content.main") if words[key]]
+    lead = marked[0] if marked else max((INNER, "content.named", "body"), key=lambda key: words[key])
+    least = _prior(lead)
+    return weights | {INNER: _prior("noise")} | {lead: least if lead == INNER else max(least, weights.get(lead, least))}
+
+
 def main_text(page: str, weights: Weights) -> str:
     """Text of the best region: blocks joined by an empty line, white space within a block as one space."""
     blocks: list[tuple[float, str]] = []
@@ -148,6 +174,8 @@ def main_text(page: str, weights: Weights) -> str:
     first = start = stop = 0
     parts: list[str] = []
     inside = "body"
+    tokens = list(_tokens(page))
+    weights = _page_weights(tokens, weights)
 
     def close() -> None:
         nonlocal best, total, first, start, stop
@@ -163,7 +191,7 @@ def main_text(page: str, weights: Weights) -> str:
         if total <= 0:
             total, first = 0.0, len(blocks)
 
-    for kind, value, context in _tokens(page):
+    for kind, value, context in tokens:
         if kind == "text":
             if context != inside:
                 close()
