@@ -17,7 +17,7 @@ from genoframe.llm.bytetext import SPACED, Block, blocks, covered, map_batches,
 
 #: Characters that mark markup, tables or noise rather than prose.
 SYMBOLS = b"#*$%&|<>"
-#: Phrases of licence, cookie and script notices. A line that holds one is boilerplate.
+#: Phrases of licence, cookie and script notices. A line that consists of them to a fair share is boilerplate.
 BOILERPLATE = (
     "all rights reserved", "apache license", "cookie policy", "enable javascript", "lorem ipsum",
     "privacy policy", "terms of service", "terms of use", "use cookies",
@@ -26,6 +26,12 @@ BOILERPLATE = (
 MAX_SYMBOL_WORDS = 0.3
 #: A line of several words fails when more than this share of them ends in an exclamation or question mark.
 MAX_SHOUTED_WORDS = 0.5
+#: A line fails when at least this share of its words belongs to boilerplate phrases.
+MIN_PHRASE_WORDS = 0.1
+#: So many lines in a row, each of few words and bytes and without end punctuation, are a menu.
+MENU_LINES = 3
+MENU_WORDS = 3
+MENU_BYTES = 40
 #: A document is rejected when less than this share of its words survives the line rules.
 MIN_KEPT_WORDS = 0.5
 #: Limits of the document-level base rules.
@@ -34,6 +40,8 @@ MAX_REPEATED_SHARE = 0.5
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS, np.uint8))
 _SHOUT = np.isin(np.arange(256), np.frombuffer(b"!?", np.uint8))
+#: The last character of a line that ends like a menu entry: a letter or digit of any script.
+_ENTRY_END = re.compile(r"\w\s*\Z")
 _PHRASES = re.compile("|".join(map(re.escape, BOILERPLATE)).encode())
 
 SCHEMA = (
@@ -53,6 +61,21 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return flags
 
 
+def _menus(block: Block, line_docs, line_starts, line_ends, n_words) -> np.ndarray:
+    """Which lines stand in a menu. Empty lines between its entries don't end it."""
+    full = np.flatnonzero(n_words > 0)
+    short = (n_words[full] <= MENU_WORDS) & (line_ends[full] - line_starts[full] <= MENU_BYTES)
+    for i in np.flatnonzero(short).tolist():
+        line = block.data[line_starts[full[i]] : line_ends[full[i]]].tobytes().decode("utf-8", "replace")
+        short[i] = _ENTRY_END.search(line) is not None
+    # A run ends where a line is no entry or another text begins.
+    run = np.cumsum(~short | (np.diff(line_docs[full], prepend=-1) != 0))
+    sizes = np.bincount(run[short], minlength=len(full) + 1)
+    menu = np.zeros(len(n_words), bool)
+    menu[full[short & (sizes[run] >= MENU_LINES)]] = True
+    return menu
+
+
 def _failed_lines(block: Block, line_starts, line_ends, words_before, word_has_symbol, word_shouts) -> np.ndarray:
     """Which lines break a rule for navigation, noise, shouting or boilerplate."""
     n = np.diff(words_before)
@@ -61,11 +84,12 @@ def _failed_lines(block: Block, line_starts, line_ends, words_before, word_has_s
     shouts = per_text(word_shouts, words_before)
     failed = (n > 0) & ((symbols > MAX_SYMBOL_WORDS * some) | ((n >= 3) & (shouts > MAX_SHOUTED_WORDS * some)))
     lowered = block.data.tobytes().lower()
+    phrase_words = np.zeros(len(n), np.int64)
     for match in _PHRASES.finditer(lowered):
         line = np.searchsorted(line_starts, match.start(), "right") - 1
         if match.end() <= line_ends[line]:
-            failed[line] = True
-    return failed
+            phrase_words[line] += match[0].count(b" ") + 1
+    return failed | ((phrase_words > 0) & (phrase_words >= MIN_PHRASE_WORDS * n))
 
 
 def _measure(block: Block, with_text: bool) -> dict[str, np.ndarray | list]:
@@ -105,6 +129,7 @@ def _measure(block: Block, with_text: bool) -> dict[str, np.ndarray | list]:
     shouted = _SHOUT[data[ends - 1]] if len(ends) else np.zeros(0, bool)
     failed = _failed_lines(block, line_starts, line_ends, line_words, symbols[ends] > symbols[starts], shouted)
     line_sizes = np.diff(line_words)
+    failed |= _menus(block, line_docs, line_starts, line_ends, line_sizes)
     clean = np.bincount(line_docs, np.where(failed, 0, line_sizes), block.n_texts).astype(np.int64)
     n_repeat = per_text(repeated, before)
     base_failed = (n_words < MIN_WORDS) | (n_repeat > MAX_REPEATED_SHARE * n_words)
