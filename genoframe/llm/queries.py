@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoframe.llm.bytepairs import decode_texts, encode_texts
 from genoframe.llm.contamination import find_contamination
 from genoframe.llm.factors import remove_copied_passages
 from genoframe.llm.html import extract_main_text
 from genoframe.llm.language import fit_languages, identify_languages
 from genoframe.llm.neardup import duplicate_classes
 from genoframe.llm.packing import pack_documents, tokenizer_file
+from genoframe.llm.phrases import collocations
 from genoframe.llm.quality import clean_lines
 from genoframe.llm.secrets import find_secrets, span_list
 from genoframe.llm.suffixes import remove_repeated_strings
@@ -82,3 +84,19 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_secrets(_table(spark, data_dir, "documents")).select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(span_list(fixed), 256).alias("base_sha256"), span_list(spans).alias("spans")
     )
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strongest collocations of each language."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of each document, and the bytes that they decode to, as digests."""
+    ranks = tokenizer_file(name="byte_bpe_multi_50k.tiktoken")
+    decoded = decode_texts(encode_texts(_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
