@@ -21,9 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoframe.functions.alignment import is_primary
+from genoframe.functions.alignment import DUPLICATE, QC_FAIL, SECONDARY, SUPPLEMENTARY, is_primary
 from genoframe.functions.variants import contig_rank
+from genoframe.operators import accuracy as AC
 from genoframe.operators import alignments as A
+from genoframe.operators import coverage as CV
 from genoframe.operators import duplicates as D
 from genoframe.operators import intervals as I
 from genoframe.operators import quality as Q
@@ -176,6 +178,23 @@ def load_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/alignments").select(*cols)
 
 
+def region_sam_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each region's kept reads, sorted, as a SAM file with its header; returns the numbered lines.
+
+    Qualities are Phred+33. The files are ``<out>/regions/region<n>.sam``.
+    """
+    out = _out(spark, "region_sam_export", out_dir)
+    sam, contigs = T.sam_records(spark, data_dir), T.contigs(spark, data_dir)
+    norm = Q.normalize_qualities(sam, Q.detect_quality_encoding(sam, ["chunk"]), ["chunk"])
+    norm.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    labelled = R.attach_region(A.filter_mapped(norm.rows, contigs), regions_table(spark, data_dir))
+    lines = labelled.select("region", "contig_idx", F.coalesce("start", F.lit(0)).alias("start"), "qname", "flag", S.sam_record_line().alias("line"))
+    order = [F.col(c).asc_nulls_first() for c in ("contig_idx", "start", "qname", "flag", "line")]
+    numbered = number_rows(lines, order, group_cols=["region"]).select("region", "line_no", "line")
+    S.write_region_sams(numbered, contigs, f"{out}/regions", N_REGIONS)
+    return numbered
+
+
 # ---------------------------------------------------------------- intervals
 
 
@@ -211,6 +230,16 @@ def target_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.target_depth(counted, targets(spark, data_dir))
 
 
+def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct target: mean and least depth, and the share of positions read 20 times or more."""
+    marked = D.mark_duplicates(T.sam_records(spark, data_dir, [*_DUP_COLS, "mapq"]))
+    skipped = SECONDARY | QC_FAIL | DUPLICATE | SUPPLEMENTARY
+    counted = A.filter_mapped(marked, T.contigs(spark, data_dir)).where(
+        (F.col("mapq") >= 20) & (F.col("flag").bitwiseAND(skipped) == 0) & F.col("start").isNotNull() & F.col("cigar").isNotNull()
+    )
+    return CV.target_coverage(counted, targets(spark, data_dir))
+
+
 def interval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contig: targets, first start and last end in genome order."""
     return I.interval_summary(targets(spark, data_dir), ["contig"])
@@ -353,6 +382,13 @@ def concordance_by_contig(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.concordance_by_contig(T.curated_calls(spark, data_dir), T.sample_calls(spark, data_dir))
 
 
+def call_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind of variant: precision and recall of the sample's calls inside the targets."""
+    return AC.call_accuracy(
+        T.curated_calls(spark, data_dir), T.sample_calls(spark, data_dir), targets(spark, data_dir), reference(spark, data_dir), T.contigs(spark, data_dir)
+    )
+
+
 def known_site_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the sample's distinct keys that are known sites."""
     return V.known_site_rate(T.sample_calls(spark, data_dir), T.known_sites(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Text sinks: BED, interval lists and VCF.
+"""Text sinks: BED, interval lists, VCF and SAM.
 
 Ordered text output is written from range-partitioned, sorted data: part
 files are ordered by name, so reading them in name order gives the file in
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genoframe.sinks.named import write_named_text
+
 
 def bed_lines(intervals: DataFrame) -> DataFrame:
     """1-based closed intervals as BED: 0-based start, exclusive end."""
@@ -146,3 +148,34 @@ def write_region_vcfs(
     lines = head.unionByName(body)
     ordered = lines.repartition(n_regions, "region").sortWithinPartitions("region", "_part", "_idx")
     ordered.select("region", "value").write.mode("errorifexists").partitionBy("region").text(path)
+
+
+def sam_record_line() -> F.Column:
+    """A SAM line from alignment columns: missing text becomes ``*``, missing numbers 0."""
+
+    def star(c: str) -> F.Column:
+        return F.when(F.coalesce(F.col(c), F.lit("")) == "", "*").otherwise(F.col(c))
+
+    def zero(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("string")
+
+    return F.concat_ws(
+        "\t", star("qname"), zero("flag"), star("contig"), zero("start"), zero("mapq"), star("cigar"),
+        star("mate_contig"), zero("mate_start"), zero("tlen"), star("seq"), star("qual"), F.nullif("tags", F.lit("")),
+    )
+
+
+def sam_header(contigs: DataFrame) -> DataFrame:
+    """Header lines as (``line_no`` from below 1, ``line``): the format, then a line for each contig."""
+    n = contigs.agg(F.max("contig_idx")).first()[0] or 0
+    first = contigs.sparkSession.createDataFrame([(-n - 2, "@HD\tVN:1.6\tSO:coordinate")], "line_no long, line string")
+    lines = F.concat(F.lit("@SQ\tSN:"), F.col("contig"), F.lit("\tLN:"), F.col("length").cast("string"))
+    return first.union(contigs.select((F.col("contig_idx") - n).cast("long").alias("line_no"), lines.alias("line")))
+
+
+def write_region_sams(numbered_lines: DataFrame, contigs: DataFrame, path: str, n_regions: int) -> None:
+    """Write ``line`` in ``line_no`` order into ``region<n>.sam`` for every region ``1..n_regions``, header first."""
+    regions = F.explode(F.sequence(F.lit(1), F.lit(n_regions))).alias("region")
+    lines = sam_header(contigs).select(regions, "line_no", "line").union(numbered_lines.select("region", "line_no", "line"))
+    file = F.concat(F.lit("region"), F.col("region").cast("string"), F.lit(".sam"))
+    write_named_text(lines.select(file.alias("file"), "line_no", F.col("line").alias("value")), path, ["line_no"])

@@ -11,6 +11,7 @@ reader and writer convert.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -73,12 +74,13 @@ def read_fasta(tiles: DataFrame, contigs: DataFrame) -> DataFrame:
     )
 
 
-def read_sam(records: DataFrame) -> DataFrame:
+def read_sam(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """SAM rows to typed alignments.
 
     ``mate_contig`` ``=`` becomes the row's own contig; ``tags`` becomes a map
     from tag name to ``TYPE:VALUE`` text (first occurrence wins, fields without
-    ``:`` are skipped, null or empty tags give an empty map).
+    ``:`` are skipped, null or empty tags give an empty map). Columns in ``keep``
+    follow unchanged.
     """
     return records.select(
         "chunk",
@@ -96,6 +98,7 @@ def read_sam(records: DataFrame) -> DataFrame:
         "seq",
         "qual",
         key_map(F.col("tags"), "\t", ":", keep_bare=False).alias("tags"),
+        *keep,
     )
 
 
@@ -114,14 +117,14 @@ def read_vcf(calls: DataFrame) -> DataFrame:
     )
 
 
-def read_fastq(records: DataFrame) -> Parsed:
+def read_fastq(records: DataFrame, keep: Sequence[str] = ()) -> Parsed:
     """FASTQ records to reads with pair name and mate number.
 
     ``qname`` is the header up to its first space without a final ``/1`` or
     ``/2``. ``mate`` is 0 for ``/1`` or a comment starting ``1:``, 1 for ``/2``
     or ``2:``, and otherwise follows interleaving: even record numbers are
     first mates. A record whose quality length differs from its bases, or whose
-    bases are empty, is quarantined.
+    bases are empty, is quarantined. Columns in ``keep`` follow unchanged.
     """
     token = F.substring_index(F.col("name"), " ", 1)
     has_comment = F.instr(F.col("name"), " ") > 0
@@ -144,6 +147,7 @@ def read_fastq(records: DataFrame) -> Parsed:
         mate.cast("int").alias("mate"),
         "seq",
         "qual",
+        *keep,
     )
     flagged = typed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
     good = flagged.where("_valid").drop("_valid")
