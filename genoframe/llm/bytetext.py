@@ -38,12 +38,14 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64; grown on demand."""
+    """base**0 .. base**(n-1) modulo 2**64. Long runs, for very long texts, are not kept."""
     have = _powers.get(base)
     if have is None or len(have) < n:
         steps = np.full(max(n, 1 << 16), base, np.uint64)
         steps[0] = 1
-        have = _powers[base] = np.cumprod(steps, dtype=np.uint64)
+        have = np.cumprod(steps, dtype=np.uint64)
+        if len(have) <= 2 * BLOCK_BYTES:
+            _powers[base] = have
     return have[:n]
 
 

@@ -25,7 +25,7 @@ from genoframe.llm.bytetext import map_batches
 LABELLED_PAGES = 500
 
 _TOKEN = re.compile(
-    r"""<!--(?:.*?-->|.*\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>|<[!?/a-zA-Z][^>]*\Z""",
+    r"""<!--(?:.*?-->|.*\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>|<[!?/a-zA-Z][^>]*\Z""",
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)

@@ -35,7 +35,7 @@ _GRAMS = 1 << 3 * _BITS
 def _letter_codes() -> np.ndarray:
     """Letter number of each code point: 0 for what is no letter, capitals as their small letters."""
     codes = np.zeros(0x110000, np.uint8)
-    for point in (*range(0xD800), *range(0xE000, 0x20000)):
+    for point in (*range(0xD800), *range(0xE000, 0x40000)):
         char = chr(point)
         if char.isalpha():
             small = ord(char.lower()[0])

@@ -15,6 +15,9 @@ are never all formed, and no link between groups is lost.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
@@ -33,6 +36,8 @@ BAND_SAMPLES = 3
 #: Counters of document frequencies. Words share a counter where their hashes fall together.
 FREQUENCY_CELLS = 1 << 16
 _SPREAD = 0x9E3779B97F4A7C15
+#: Text of the pairs that are compared at a time.
+COMPARED_BYTES = 1 << 19
 #: Shingles sampled at a time, so that their draws stay in the processor's cache.
 _CACHED = 1 << 15
 
@@ -153,8 +158,11 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFr
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [np.zeros(0)]
-        for at in range(0, batch.num_rows, 128):
-            part = batch.slice(at, 128)
+        # About COMPARED_BYTES of text at a time, or one pair if that is longer.
+        sizes = np.cumsum(sum(pa.compute.binary_length(batch.column(c)).to_numpy().astype(np.int64) for c in ("text", "leader_text")))
+        cuts = np.unique(np.append(np.flatnonzero(np.diff(sizes // COMPARED_BYTES, prepend=0)), [0, batch.num_rows])).tolist()
+        for low, high in itertools.pairwise(cuts):
+            part = batch.slice(low, high - low)
             left, right = (next(blocks(part.column(c), 1 << 62)) for c in ("text", "leader_text"))
             found.append(weighted_jaccard(left, right, weights))
         return pa.RecordBatch.from_arrays(
@@ -176,17 +184,14 @@ def _rare_shingles(texts: DataFrame, weights: np.ndarray, least: float) -> DataF
     ``total`` is the text's weight and ``after`` what is left of it from the shingle on.
     """
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts, at = [], 0
-        for block in blocks(batch.column("text")):
-            text, hashes, weight = shingles(block, weights)
-            parts.append((text + at, hashes.view(np.int64), weight))
-            at += block.n_texts
-        text, hashes, weight = (np.concatenate(column) for column in zip(*parts, strict=True))
-        rows = batch.select(["node", "root"]).take(pa.array(text))
-        return pa.RecordBatch.from_arrays([*rows.columns, pa.array(hashes), pa.array(weight)], names=["node", "root", "band", "weight"])
-
-    found = stored(map_batches(texts.select("node", "root", "text"), work, "node long, root long, band long, weight double"), "shingles")
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                text, hashes, weight = shingles(block, weights)
+                rows = batch.select(["node", "root"]).take(pa.array(text + block.first))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(hashes.view(np.int64)), pa.array(weight)], names=["node", "root", "band", "weight"])
+
+    found = stored(texts.select("node", "root", "text").mapInArrow(work, "node long, root long, band long, weight double"), "shingles")
     shared = found.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     total = found.groupBy("node").agg(F.sum("weight").alias("total"))
     common = found.join(shared, "band")
@@ -278,9 +283,9 @@ def keep_one_of_each(documents: DataFrame, least: float = MIN_SIMILARITY) -> Dat
     rows, roots = similar_texts(documents, least)
     placed = rows.join(roots, "node", "left").where("node IS NOT NULL")
     first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "node")
-    kept = placed.groupBy(F.coalesce("root", "node").alias("root")).agg(F.min(first).alias("first")).select("first.node", F.col("first.doc_id").alias("kept_id"))
+    kept = placed.groupBy(F.coalesce("root", "node").alias("root")).agg(F.min(first).alias("first")).select(F.col("first.node").alias("__kept_node"), F.col("first.doc_id").alias("__kept_id"))
     keyed = documents.withColumn("__node", F.xxhash64("text"))
-    chosen = keyed.join(kept, (F.col("__node") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    chosen = keyed.join(kept, (F.col("__node") == F.col("__kept_node")) & F.col("doc_id").eqNullSafe(F.col("__kept_id")), "left_semi")
     single = chosen.dropDuplicates(["__node", "doc_id"])
     wordless = documents.where(F.coalesce(~F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"), F.lit(True)))
     return single.select(documents.columns).union(wordless)

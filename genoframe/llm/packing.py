@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import itertools
+import json
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -31,7 +32,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 GROUP_PIECES = 10_000
 #: Places in the word cache that each worker keeps.
-CACHED_WORDS = 1 << 21
+CACHED_WORDS = 1 << 18
 
 #: How the byte-level vocabulary splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,6 +51,9 @@ class Encoder:
     there, and the ids of each cut piece are looked up by its hash in arrays of a
     fixed size, or worked out once per block. So the cost follows the number of
     distinct words rather than the length of the corpus.
+
+    Special tokens, written out in a text, count as such. They are read from the
+    tokenizer's description, the ``.json`` file beside the ranks.
     """
 
     def __init__(self, rank_file: str):
@@ -57,7 +61,12 @@ class Encoder:
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        description = os.path.splitext(rank_file)[0] + ".json"
+        special = {}
+        if os.path.exists(description):
+            with open(description, encoding="utf-8") as file:
+                special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"] if token["special"]}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.keys = np.zeros(CACHED_WORDS, np.uint64)
         self.starts = np.zeros(CACHED_WORDS, np.int64)
         self.sizes = np.zeros(CACHED_WORDS, np.int64)
@@ -105,7 +114,7 @@ class Encoder:
         _, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
         raw = block.data.tobytes()
         encoded = [
-            self.encoding.encode_ordinary(raw[a:b].decode("utf-8", "replace"))
+            self.encoding.encode(raw[a:b].decode("utf-8", "replace"), allowed_special="all")
             for a, b in zip(begins[missing[first]].tolist(), ends[missing[first]].tolist(), strict=True)
         ]
         new_starts = np.array([self._store(ids) for ids in encoded], np.int64)
@@ -251,7 +260,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENC
     without gaps. Repeated rows are packed like any others; no documents give
     no sequences.
     """
-    groups = max(1, round(documents.count() / GROUP_PIECES))
+    # A token has at least one byte, so this is no fewer than there are pieces.
+    most = documents.agg(F.sum(1 + F.coalesce(F.octet_length("text"), F.lit(0)) / capacity)).first()[0] or 0
+    groups = max(1, round(most / GROUP_PIECES))
     pieces = token_pieces(documents, tokenizer, capacity)
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
 

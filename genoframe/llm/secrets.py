@@ -40,7 +40,7 @@ _TYPE = (
 )
 #: name, which may be a quoted key in brackets, separator, then a quoted literal or a bare value.
 _PAIR = re.compile(
-    rb"""([A-Za-z_][A-Za-z0-9_.-]*+)(?:["'](?:[ \t]*+\])?+)?(?:""" + _TYPE + rb"""|[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+)"""
+    rb"""(?<![A-Za-z0-9_.-])[0-9.-]*+([A-Za-z_][A-Za-z0-9_.-]*+)(?:["'](?:[ \t]*+\])?+)?(?:""" + _TYPE + rb"""|[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+)"""
     rb"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"'`,;(){}\[\]<>]++))"""
 )
 #: How sensitive a part of a name is, from 0 to 1.

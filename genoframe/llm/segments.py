@@ -141,10 +141,15 @@ def mixed_texts(rows: DataFrame, segments: DataFrame, units: Units) -> DataFrame
             done = end
         return pa.RecordBatch.from_arrays([*(items.field(c) for c in (2, 3, 4, 5)), pa.array(texts, pa.binary())], names=["anchor", "content", "first", "copies", "codes"])
 
-    return map_batches(rows.join(wanted, "row_key").select("text", "wanted"), work, "anchor long, content long, first long, copies long, codes binary")
+    # Repeated rows share a key, and one of them is enough.
+    once = rows.join(wanted, "row_key").dropDuplicates(["row_key"])
+    return map_batches(once.select("text", "wanted"), work, "anchor long, content long, first long, copies long, codes binary")
 
 
 def with_ranges(rows: DataFrame, segments: DataFrame, ranges: Column) -> DataFrame:
-    """``rows`` with ``ranges``: all (start, n) of windows to remove, by an expression over the segments."""
+    """``rows`` with ``ranges``: all (start, n) of windows to remove, by an expression over the segments.
+
+    Repeated rows share a key and have the same ranges, which are gathered once.
+    """
     found = segments.select("row_key", ranges.alias("ranges")).where("size(ranges) > 0")
-    return rows.join(found.groupBy("row_key").agg(F.flatten(F.collect_list("ranges")).alias("ranges")), "row_key", "left")
+    return rows.join(found.groupBy("row_key").agg(F.flatten(F.collect_set("ranges")).alias("ranges")), "row_key", "left")
