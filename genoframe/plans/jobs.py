@@ -345,7 +345,7 @@ def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Examined unpaired reads and pairs, their duplicates and the fraction."""
-    return D.duplicate_metrics(T.sam_records(spark, data_dir, _DUP_COLS))
+    return D.duplicate_metrics(T.sam_records(spark, data_dir).drop("tags"))
 
 
 def duplicate_rate_by_chunk(spark: SparkSession, data_dir: str) -> DataFrame:

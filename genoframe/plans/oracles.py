@@ -119,7 +119,8 @@ ex AS (
          ELSE start - {_lead_clip("cigar")} END AS pos5,
     (flag & 16) <> 0 AS rev,
     coalesce(list_sum(list_transform(list_filter(string_split(qual, ''), lambda ch: ch <> ''),
-      lambda ch: CASE WHEN ascii(ch) - 33 >= 15 THEN ascii(ch) - 33 ELSE 0 END)), 0)::BIGINT AS score
+      lambda ch: CASE WHEN ascii(ch) - 33 >= 15 THEN ascii(ch) - 33 ELSE 0 END)), 0)::BIGINT AS score,
+    flag, start, mapq, cigar, mate_contig, mate_start, tlen, seq, qual
   FROM sam_records WHERE (flag & 2308) = 0
 ),
 ends AS (
@@ -144,10 +145,10 @@ pair_result AS (
 ),
 pair_ends AS (SELECT e1 AS e FROM pairs UNION SELECT e2 FROM pairs),
 lone AS (
-  SELECT r.* FROM ends r WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.chunk = r.chunk AND p.qname = r.qname)
+  SELECT r.* FROM ends r WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.chunk = r.chunk AND p.qname = r.qname AND r.m IN (64, 128))
 ),
 lone_result AS (
-  SELECT l.*, (row_number() OVER (PARTITION BY l.e ORDER BY l.score DESC, l.chunk, l.qname, l.m) > 1)
+  SELECT l.*, (rank() OVER (PARTITION BY l.e ORDER BY l.score DESC, l.chunk, l.qname, l.m) > 1)
               OR l.e IN (SELECT e FROM pair_ends) AS is_dup
   FROM lone l
 ),

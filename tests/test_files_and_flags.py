@@ -47,6 +47,19 @@ def test_rows_that_share_a_name_are_marked_apart(spark):
     assert {(r["qname"], r["start"]): r["flag"] for r in marked} == {("a", 100): 0, ("b", 100): 1024, ("b", 900): 0}
 
 
+def test_rows_beside_a_pair_are_unpaired(spark):
+    rows = [
+        ("c", "a", 65, "chr1", 100, 60, "4M", "IIII"),
+        ("c", "a", 129, "chr1", 300, 60, "4M", "IIII"),
+        ("c", "a", 0, "chr1", 500, 60, "4M", "IIII"),
+        ("c", "b", 0, "chr1", 700, 60, "4M", "IIII"),
+        ("c", "b", 0, "chr1", 700, 20, "4M", "IIII"),
+        ("c", "b", 0, "chr1", 700, 20, "4M", "IIII"),
+    ]
+    (found,) = D.duplicate_metrics(spark.createDataFrame(rows, SAM)).collect()
+    assert (found["unpaired_reads"], found["read_pairs"], found["unpaired_dups"], found["pair_dups"]) == (3, 1, 0, 0)
+
+
 def test_pair_flags(spark):
     pairs = {
         "near": ((64, 100, "50M"), (144, 300, "50M"), {66 | 32, 146}),
