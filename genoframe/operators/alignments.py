@@ -104,16 +104,18 @@ def clip_to_contig(cigar: Column, start: Column, length: Column) -> Column:
         aligned = op.isin("M", "=", "X")
         fits = n.cast("long") <= room
         after_cut = s["cut"] | (consumes_ref & ~fits)
+        # Bases inserted behind the contig's last base lie after the cut.
+        behind = (op == "I") & (room <= 0)
         # Part of an aligned block that still fits before the contig end.
         kept_part = F.when(aligned & (room > 0), F.array(F.struct(room.cast("int").alias("len"), op.alias("op"))))
         new_out = (
             F.when(~s["cut"] & consumes_ref & fits, F.concat(s["out"], F.array(o)))
-            .when(~s["cut"] & ~consumes_ref & (op != "H"), F.concat(s["out"], F.array(o)))
+            .when(~s["cut"] & ~consumes_ref & (op != "H") & ~behind, F.concat(s["out"], F.array(o)))
             .when(~s["cut"] & consumes_ref & ~fits, F.concat(s["out"], F.coalesce(kept_part, F.array().cast("array<struct<len:int,op:string>>"))))
             .otherwise(s["out"])
         )
         new_clip = (
-            F.when(s["cut"] & consumes_read, s["clip"] + n)
+            F.when((s["cut"] & consumes_read) | behind, s["clip"] + n)
             .when(~s["cut"] & aligned & ~fits, s["clip"] + (n - F.greatest(room, F.lit(0)).cast("int")))
             .otherwise(s["clip"])
         )
@@ -132,13 +134,13 @@ def clip_to_contig(cigar: Column, start: Column, length: Column) -> Column:
     lead_hard = F.regexp_extract(cigar, r"^(\d+H)", 1)
     final = F.aggregate(ops, state0, step)
     out = final["out"]
-    # Drop trailing insertions, soft clips, deletions and skips left before the
-    # cut; read bases among them join the trailing clip.
+    # Drop soft clips, deletions and skips left right before the cut; clipped
+    # bases among them join the trailing clip.
     last_keep = F.aggregate(
         F.sequence(F.lit(1), F.greatest(F.size(out), F.lit(1))),
         F.lit(0),
         lambda acc, i: F.when(
-            (i <= F.size(out)) & ~F.element_at(out, i)["op"].isin("I", "S", "D", "N"), i
+            (i <= F.size(out)) & ~F.element_at(out, i)["op"].isin("S", "D", "N"), i
         ).otherwise(acc),
     )
     trimmed = F.slice(out, 1, last_keep)
@@ -146,7 +148,7 @@ def clip_to_contig(cigar: Column, start: Column, length: Column) -> Column:
     extra = F.aggregate(
         dropped,
         F.lit(0),
-        lambda acc, o: acc + F.when(o["op"].isin("I", "S"), o["len"]).otherwise(0),
+        lambda acc, o: acc + F.when(o["op"] == "S", o["len"]).otherwise(0),
     )
     clip = final["clip"] + extra
     tail = F.concat(

@@ -34,6 +34,7 @@ from genoframe.operators import variants as V
 from genoframe.operators import align as AL
 from genoframe.operators import calling as C
 from genoframe.operators import observations as O
+from genoframe.operators import phasing as PH
 from genoframe.operators import realign as RA
 from genoframe.plans import pipeline as PL
 from genoframe.operators.ordering import number_rows
@@ -509,6 +510,18 @@ def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.call_variants(C.pileup(obs))
 
 
+def phase_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample's heterozygous SNVs, phased by the read pairs that cover neighbours."""
+    calls = cut_lineage(PH.heterozygous_snvs(T.sample_calls(spark, data_dir)))
+    sites = calls.select("contig", F.col("pos").alias("start"), F.col("pos").alias("end"))
+    tiles, skipped = reference(spark, data_dir), SECONDARY | QC_FAIL | DUPLICATE | SUPPLEMENTARY
+    marked = A.filter_mapped(D.mark_duplicates(T.sam_records(spark, data_dir)), T.contigs(spark, data_dir))
+    reads = marked.where((F.col("mapq") >= PH.MIN_MAPQ) & (F.col("flag").bitwiseAND(skipped) == 0))
+    # Bases elsewhere are never formed, as the reference shows the calls' positions only.
+    obs = O.base_observations(reads, tiles, keep=["chunk", "qname"], shown=PL.masked_reference(tiles, sites, inside=False))
+    return PH.phase_calls(calls, obs.where((F.col("kind") == "base") & (F.col("base_qual") >= PH.MIN_BASE_QUAL)))
+
+
 def recalibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mismatch counts and empirical qualities by read group, quality, cycle and context."""
     reads = prepared_reads(spark, data_dir)

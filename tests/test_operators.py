@@ -24,6 +24,8 @@ def test_clip_to_contig_end(spark):
         ("c", "b", 0, "chr1", 95, 60, "5S10M2S"),
         ("c", "d", 0, "chr1", 97, 60, "3M2D5M"),
         ("c", "e", 0, "chr1", 95, 60, "8M2I5M"),
+        ("c", "h", 0, "chr1", 95, 60, "4M3I5D5M"),
+        ("c", "i", 0, "chr1", 95, 60, "6M3I5M"),
         ("c", "f", 0, "chr1", 10, 60, "50M"),
         ("c", "g", 4, "chr1", 10, 37, None),
     ]
@@ -32,6 +34,8 @@ def test_clip_to_contig_end(spark):
     assert out["b"]["cigar"] == "5S6M6S"
     assert out["d"]["cigar"] == "3M5S"
     assert out["e"]["cigar"] == "6M9S"
+    assert out["h"]["cigar"] == "4M3I5S"
+    assert out["i"]["cigar"] == "6M8S"
     assert out["f"]["cigar"] == "50M"
     assert out["g"]["mapq"] == 0 and out["a"]["mapq"] == 60
     assert all(out[q]["start"] == s for q, s in [("a", 95), ("d", 97)])
