@@ -33,6 +33,7 @@ from genoframe.operators import regions as R
 from genoframe.operators import variants as V
 from genoframe.operators import align as AL
 from genoframe.operators import calling as C
+from genoframe.operators import confidence as CF
 from genoframe.operators import observations as O
 from genoframe.operators import phasing as PH
 from genoframe.operators import realign as RA
@@ -501,13 +502,24 @@ def pileup(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.pileup(O.base_observations(marked, reference(spark, data_dir)))
 
 
-def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genotyped SNVs and short indels inside the calling intervals, before confidence filtering."""
+def _calling_pile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pileup of the evidence inside the calling intervals."""
     reads = prepared_reads(spark, data_dir)
     intervals = PL.calling_intervals(reads, targets(spark, data_dir))
     restricted = PL.restrict_reads(reads, intervals)
-    obs = PL.observations_in(restricted, reference(spark, data_dir), intervals)
-    return C.call_variants(C.pileup(obs))
+    return C.pileup(PL.observations_in(restricted, reference(spark, data_dir), intervals))
+
+
+def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genotyped SNVs and short indels inside the calling intervals, before confidence filtering."""
+    return C.call_variants(_calling_pile(spark, data_dir))
+
+
+def reference_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of the targets with a variant, surely without one, or undecided."""
+    pile = cut_lineage(_calling_pile(spark, data_dir))
+    known = T.contigs(spark, data_dir).where("contig_idx BETWEEN 1 AND 24")
+    return CF.reference_confidence(pile, C.call_variants(pile), targets(spark, data_dir).join(known, "contig", "left_semi"))
 
 
 def phase_calls(spark: SparkSession, data_dir: str) -> DataFrame:
