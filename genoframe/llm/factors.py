@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.llm.bytetext import SPACED, blocks, covered, map_batches, span_hashes
-from genoframe.llm.segments import NO_ID, Units, find_segments, keyed, mixed_texts, repeated_segments, with_ranges
+from genoframe.llm.segments import NO_ID, Units, find_segments, join_content, keyed, mixed_texts, repeated_segments, with_ranges
 from genoframe.llm.storage import stored
 
 WORDS = Units(words=True, window=50, gram=10)
@@ -49,7 +49,7 @@ def _boundary_windows(texts: DataFrame, units: Units) -> DataFrame:
 def copied_windows(documents: DataFrame, units: Units = WORDS) -> DataFrame:
     """doc_id, text and ``ranges``: the (start, n) of windows that also start in a document with a smaller doc_id."""
     rows = keyed(documents)
-    segments = repeated_segments(stored(find_segments(rows, units), "segments"))
+    segments, hot = repeated_segments(stored(find_segments(rows, units), "segments"))
     windows = stored(_boundary_windows(mixed_texts(rows, segments, units), units), "windows")
     owner = windows.groupBy("anchor", "window").agg(F.min("first").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n")
     earlier = (
@@ -60,7 +60,7 @@ def copied_windows(documents: DataFrame, units: Units = WORDS) -> DataFrame:
     ranges = F.when(F.col("first") < F.col("doc_id"), F.array(F.struct("start", "n"))).otherwise(
         F.transform(F.filter(F.coalesce("earlier", F.array().cast("array<struct<place:int,owner:long>>")), lambda x: x["owner"] < F.col("doc_id")), one)
     )
-    return with_ranges(rows, segments.join(earlier, ["anchor", "content"], "left"), ranges)
+    return with_ranges(rows, join_content(segments, earlier, hot, "left"), ranges)
 
 
 def remove_copied_passages(documents: DataFrame, units: Units = WORDS, with_text: bool = True) -> DataFrame:

@@ -26,6 +26,10 @@ from genoframe.llm.storage import stored
 _PLACE_BITS = np.uint64(28)
 #: Stands for a missing doc_id, which counts as larger than all others.
 NO_ID = (1 << 63) - 1
+#: A key is hot if more than one in so many segments have it, so there are always fewer hot keys than this.
+HOT_KEYS = 1000
+#: Parts that the segments of a hot key are dealt to.
+HOT_SLICES = 200
 
 
 @dataclass(frozen=True)
@@ -103,16 +107,30 @@ def find_segments(rows: DataFrame, units: Units) -> DataFrame:
     return map_batches(rows, work, "row_key long, doc_id long, start int, n int, anchor long, content long")
 
 
-def repeated_segments(segments: DataFrame) -> DataFrame:
-    """The segments whose anchor stands in several places.
+def repeated_segments(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The segments whose anchor stands in several places, and the keys that many of all segments share.
 
     Adds first (smallest doc_id with that anchor and content), copies (number of
     such places) and mixed (whether the anchor has segments of other content, too).
+    The second table holds fewer than ``HOT_KEYS`` rows, however large the corpus.
     """
     distinct = stored(segments.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "segments")
+    total = distinct.agg(F.sum("copies")).first()[0] or 0
+    hot = stored(distinct.where(F.col("copies") * HOT_KEYS > total).select("anchor", "content"), "hot_segments")
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("places")).where("places > 1")
     index = distinct.join(anchors, "anchor").select("anchor", "content", "first", "copies", (F.col("kinds") > 1).alias("mixed"))
-    return stored(segments.join(index, ["anchor", "content"]), "segments")
+    return stored(join_content(segments, index, hot), "segments"), hot
+
+
+def join_content(segments: DataFrame, found: DataFrame, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """Join by anchor and content; segments of ``hot`` keys are dealt over many tasks, which all get the key's row of ``found``."""
+    keys = ["anchor", "content"]
+    marked = F.broadcast(hot.withColumn("hot", F.lit(True)))
+    one = F.pmod(F.xxhash64("row_key", "start"), F.lit(HOT_SLICES)).cast("int")
+    every = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(HOT_SLICES - 1))).otherwise(F.array(F.lit(0)))
+    dealt = segments.join(marked, keys, "left").withColumn("slice", F.when(F.col("hot"), one).otherwise(0)).drop("hot")
+    spread = found.join(marked, keys, "left").withColumn("slice", F.explode(every)).drop("hot")
+    return dealt.join(spread, [*keys, "slice"], how).drop("slice")
 
 
 def mixed_texts(rows: DataFrame, segments: DataFrame, units: Units) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.llm.bytetext import BYTE_CODES, blocks, covered, map_batches, span_hashes
-from genoframe.llm.segments import NO_ID, Units, find_segments, keyed, mixed_texts, repeated_segments, with_ranges
+from genoframe.llm.segments import NO_ID, Units, find_segments, join_content, keyed, mixed_texts, repeated_segments, with_ranges
 from genoframe.llm.storage import stored
 
 BYTES = Units(words=False, window=200, gram=32)
@@ -202,7 +202,7 @@ def _sharded_windows(texts: DataFrame, units: Units, shard_bytes: int) -> DataFr
 def repeated_strings(documents: DataFrame, units: Units = BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """doc_id, text and ``ranges``: the (start, n) of windows that also start anywhere else."""
     rows = keyed(documents)
-    segments = repeated_segments(stored(find_segments(rows, units), "segments"))
+    segments, hot = repeated_segments(stored(find_segments(rows, units), "segments"))
     texts = stored(mixed_texts(rows, segments, units), "texts")
     windows = stored(_sharded_windows(texts, units, shard_bytes), "windows")
     open_ = windows.where("times > 0")
@@ -212,7 +212,7 @@ def repeated_strings(documents: DataFrame, units: Units = BYTES, shard_bytes: in
     ranges = F.when(F.col("copies") > 1, F.array(F.struct("start", "n"))).otherwise(
         F.transform("places", lambda x: F.struct((F.col("start") + x["place"]).alias("start"), x["n"].alias("n")))
     )
-    return with_ranges(rows, segments.join(places, ["anchor", "content"], "left"), ranges)
+    return with_ranges(rows, join_content(segments, places, hot, "left"), ranges)
 
 
 def remove_repeated_strings(documents: DataFrame, units: Units = BYTES, with_text: bool = True) -> DataFrame:
