@@ -26,6 +26,8 @@ from genoframe.llm.bytetext import Block, blocks
 
 #: Distinct pieces that a worker remembers.
 CACHED_PIECES = 1 << 17
+#: Tokens that are decoded at once.
+RUN_TOKENS = 1 << 18
 #: Longer pieces are merged one by one and not remembered.
 LONG_PIECE = 64
 #: Characters of a row of the scan.
@@ -297,12 +299,22 @@ def encode_texts(documents: DataFrame, rank_file: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, ends array<int>")
 
 
+def _token_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of whole rows with at most ``RUN_TOKENS`` tokens, or a single row."""
+    before = batch.column("ids").offsets.to_numpy()
+    first = 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(before, before[first] + RUN_TOKENS, "right")) - 1)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def decode_texts(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Bytes of every row of :func:`encode_texts`: its columns and ``decoded``."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(rank_file)
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(_token_runs, batches)):
             ids, ends = batch.column("ids"), batch.column("ends").flatten().to_numpy()
             bounds = ids.offsets.to_numpy().astype(np.int64) - ids.offsets[0].as_py()
             sizes = np.diff(np.concatenate(([0], np.append(ends, 0)[np.maximum(bounds[1:] - 1, 0)] * (np.diff(bounds) > 0))).cumsum())
