@@ -1,10 +1,12 @@
 """Finding benchmark texts in a training corpus with suffix arrays.
 
-Each shard of documents gets a word-level suffix array. Every window of a
-benchmark text is looked up in it by binary search, one word at a time, which
-yields all places where the window stands verbatim. The benchmark is the stated
-query set: it is read in parts of a bounded size, and each part meets all
-documents in one pass without a shuffle.
+Each shard of documents gets a word-level suffix array. Every suffix of a
+benchmark text is looked up in it by binary search, one word at a time up to a
+window's length, which yields all places where the two agree so far. There the
+match goes on for as long as the following places continue the same benchmark
+text; sorting both sides' suffixes together gives the longest one for each place.
+The benchmark is the stated query set: it is read in parts of a bounded size, and
+each part meets all documents in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ SHARD_BYTES = 4 << 20
 
 
 class Windows:
-    """Distinct windows of some benchmark items, as word numbers, and the items that hold each."""
+    """Distinct windows of some benchmark items, as word numbers, and the items that hold each.
+
+    ``texts`` has the number of the window at each place of the items, and -1 behind each item.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], size: int = WINDOW):
         (block,) = blocks(pa.array([text for _, text in items], pa.string()), 1 << 62)
@@ -36,10 +41,16 @@ class Windows:
         self.vocabulary, codes = np.unique(hashes, return_inverse=True)
         codes += 1  # 0 stands for words that no item has
         holders: dict[tuple[int, ...], set[str]] = defaultdict(set)
+        numbers: dict[tuple[int, ...], int] = {}
+        texts: list[int] = []
         for (name, _), low, high in zip(items, before[:-1].tolist(), before[1:].tolist(), strict=True):
             words = codes[low:high].tolist()
             for at in range(max(1, len(words) - size + 1)) if words else ():
-                holders[tuple(words[at : at + size])].update([] if name is None else [name])
+                window = tuple(words[at : at + size])
+                holders[window].update([] if name is None else [name])
+                texts.append(numbers.setdefault(window, len(numbers)))
+            texts.append(-1)
+        self.texts = np.array(texts, np.int64)
         self.items = [sorted(names) for names in holders.values()]
         self.lengths = np.array([len(w) for w in holders], np.int64)
         self.words = np.zeros((len(holders), size), np.int64)
@@ -70,14 +81,58 @@ def suffix_array(codes: np.ndarray, depth: int, shortest: int) -> np.ndarray:
     return positions[np.lexsort([codes[positions + t] for t in reversed(range(depth))])]
 
 
-def _search(block: Block, windows: Windows) -> tuple[np.ndarray, list[list[tuple[int, int]]], list[set[str]]]:
-    """Number of words, spans of words inside an occurrence, and items found, for each text."""
+def _runs(numbers: np.ndarray, places: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray]:
+    """``numbers`` with one of its own, from ``free`` on, behind each run of consecutive places; and where each went."""
+    ends = np.append(np.flatnonzero(np.diff(places) != 1) + 1, len(numbers))
+    at = np.arange(len(numbers))
+    return np.insert(numbers, ends, free + np.arange(len(ends))), at + np.searchsorted(ends, at, "right")
+
+
+def longest_runs(found: np.ndarray, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How many windows in a row, from each place on, stand in the same order somewhere in ``texts``.
+
+    ``found`` has the number of the window at each of the ascending ``places``;
+    ``texts`` is that of :class:`Windows`.
+    """
+    known = np.flatnonzero(np.isin(texts, found))
+    free = int(texts.max()) + 1
+    ours, at = _runs(found, places, free)
+    theirs, _ = _runs(texts[known], known, free + len(ours))
+    # Ranks of the first 1, 2, 4, ... numbers of every suffix, until all differ.
+    ranks = [np.unique(np.concatenate((ours, theirs)), return_inverse=True)[1]]
+    n = len(ranks[0])
+    while ranks[-1].max() + 1 < n:
+        run = 1 << (len(ranks) - 1)
+        following = np.append(ranks[-1][run:] + 1, np.zeros(min(run, n), np.int64))
+        ranks.append(np.unique(ranks[-1] * (n + 1) + following, return_inverse=True)[1])
+    order = np.argsort(ranks[-1])
+    # The best match of a suffix is the nearest benchmark suffix on either side of it.
+    index, theirs_at = np.arange(n), order >= len(ours)
+    before = np.maximum.accumulate(np.where(theirs_at, index, -1))
+    after = np.minimum.accumulate(np.where(theirs_at, index, n)[::-1])[::-1]
+    longest = np.zeros(len(at), np.int64)
+    for near in (before[ranks[-1][at]], after[ranks[-1][at]]):
+        some = np.flatnonzero((near >= 0) & (near < n))
+        one, other = at[some], order[near[some]]
+        common = np.zeros(len(some), np.int64)
+        for level in reversed(range(len(ranks))):
+            common += (ranks[level][one + common] == ranks[level][other + common]).astype(np.int64) << level
+        longest[some] = np.maximum(longest[some], common)
+    return longest
+
+
+def _search(block: Block, windows: Windows) -> tuple[np.ndarray, list[list[tuple[int, int]]], list[set[str]], np.ndarray]:
+    """For each text: number of words, spans of words inside an occurrence, items found, and the longest match.
+
+    The last is an array of two columns, the match's words and its first word; the first of equals counts.
+    """
     starts, ends, before = block.words(ALNUM)
     n, depth = block.n_texts, windows.words.shape[1]
     spans: list[list[tuple[int, int]]] = [[] for _ in range(n)]
     found: list[set[str]] = [set() for _ in range(n)]
+    longest = np.zeros((n, 2), np.int64)
     if not len(windows.lengths) or not len(starts):
-        return np.diff(before), spans, found
+        return np.diff(before), spans, found, longest
     hashes = block.hashes(starts, ends, lower=True)
     at = np.minimum(np.searchsorted(windows.vocabulary, hashes), len(windows.vocabulary) - 1)
     # One unknown word after each text keeps matches inside it.
@@ -86,7 +141,7 @@ def _search(block: Block, windows: Windows) -> tuple[np.ndarray, list[list[tuple
     codes[np.arange(len(starts)) + owner] = np.where(windows.vocabulary[at] == hashes, at + 1, 0)
     order = suffix_array(codes, depth, int(windows.lengths.min()))
     if not len(order):
-        return np.diff(before), spans, found
+        return np.diff(before), spans, found, longest
 
     live = np.arange(len(windows.lengths))
     low, high = np.zeros(len(live), np.int64), np.full(len(live), len(order), np.int64)
@@ -101,13 +156,22 @@ def _search(block: Block, windows: Windows) -> tuple[np.ndarray, list[list[tuple
     gap_owner = np.searchsorted(before[:-1] + np.arange(n), places, "right") - 1
     for text, window in np.unique(np.stack((gap_owner, which), axis=1), axis=0).tolist():
         found[text].update(windows.items[window])
+    full = np.flatnonzero(windows.lengths[which] == depth)
+    full = full[np.argsort(places[full])]
+    sizes = windows.lengths[which]
+    if len(full):
+        sizes[full] = longest_runs(which[full], places[full], windows.texts) + depth - 1
+    best = np.lexsort((places, -sizes, gap_owner))
+    best = best[np.diff(gap_owner[best], prepend=-1) != 0]
+    texts = gap_owner[best]
+    longest[texts] = np.stack((sizes[best], places[best] - before[texts] - texts), axis=1)
     hit = covered(len(codes), places, places + windows.lengths[which]).astype(np.int8)
     edges = np.diff(hit, prepend=0, append=0)
     for start, end in zip(np.flatnonzero(edges == 1).tolist(), np.flatnonzero(edges == -1).tolist(), strict=True):
         text = int(np.searchsorted(before[:-1] + np.arange(n), start, "right")) - 1
         base = int(before[text]) + text
         spans[text].append((start - base, end - base))
-    return np.diff(before), spans, found
+    return np.diff(before), spans, found, longest
 
 
 def benchmark_parts(benchmark: DataFrame, part_bytes: int = PART_BYTES) -> Iterator[Windows]:
@@ -132,33 +196,41 @@ def _hit_words(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, step)["total"]
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_contamination(documents: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Find windows of ``WINDOW`` benchmark words in every document.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, in
     lower case. An item with fewer words, but not none, is one window. Returns
     one row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside an
-    occurrence), ``longest_hit`` (the longest such run), ``spans`` (where, in
-    words), ``items`` (found item_ids as text, sorted) and ``contaminated``. A
-    null text has no words; items without text or identifier name nothing.
+    occurrence), ``longest_hit`` (words of the longest passage that stands
+    verbatim in one item, 0 if none), ``longest_start`` (its first word, that of
+    the first of equals; null if none), ``spans`` (where windows occur, in
+    words; those of different parts of the benchmark may overlap), ``items``
+    (found item_ids as text, sorted) and ``contaminated``. A null text has no
+    words; items without text or identifier name nothing.
     """
-    schema = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>, row_key long"
+    schema = (
+        "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>, "
+        "longest_hit long, longest_start long, row_key long"
+    )
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     passes = []
-    for windows in benchmark_parts(benchmark):
+    for windows in benchmark_parts(benchmark, part_bytes):
 
         def work(batch: pa.RecordBatch, windows: Windows = windows) -> pa.RecordBatch:
-            counts, spans, items = [], [], []
+            counts, spans, items, longest = [], [], [], []
             for block in blocks(batch.column("text"), SHARD_BYTES):
-                n, where, found = _search(block, windows)
+                n, where, found, best = _search(block, windows)
+                longest.append(best)
                 counts.append(n)
                 spans += [[{"start": a, "end": b} for a, b in s] for s in where]
                 items += [sorted(f) for f in found]
             span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+            length, start = np.concatenate(longest).T.copy()
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(np.concatenate(counts)), pa.array(spans, pa.list_(span)),
-                 pa.array(items, pa.list_(pa.string())), batch.column("row_key")],
-                names=["doc_id", "n_words", "spans", "items", "row_key"],
+                 pa.array(items, pa.list_(pa.string())), pa.array(length), pa.array(start), batch.column("row_key")],
+                names=["doc_id", "n_words", "spans", "items", "longest_hit", "longest_start", "row_key"],
             )
 
         passes.append(map_batches(rows, work, schema))
@@ -169,12 +241,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         # Repeated rows share a key: they are merged once and given back as often as they came.
         found = (
             found.groupBy("row_key", "doc_id", "n_words")
-            .agg(F.flatten(F.collect_set("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"), F.count("*").alias("n"))
+            .agg(
+                F.flatten(F.collect_set("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+                F.min(F.struct(-F.col("longest_hit"), "longest_start")).alias("best"), F.count("*").alias("n"),
+            )
+            .withColumns({"longest_hit": -F.col("best.col1"), "longest_start": F.col("best.longest_start")})
             .withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("n") / len(passes)).cast("int"))))
         )
     return found.select(
         "doc_id", "n_words", _hit_words(F.col("spans")).alias("n_hit"),
-        F.coalesce(F.array_max(F.transform("spans", lambda s: s["end"] - s["start"])), F.lit(0)).alias("longest_hit"),
+        "longest_hit", F.when(F.col("longest_hit") > 0, F.col("longest_start")).alias("longest_start"),
         "spans", F.array_sort("items").alias("items"), (F.size("spans") > 0).alias("contaminated"),
     )
 
