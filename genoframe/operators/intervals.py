@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from genoframe.session import bounded_broadcast
 
 DEFAULT_BIN = 1 << 14
-# Interval tables up to this many (binned) rows are broadcast to the read side.
-BROADCAST_ROWS = 2_000_000
+# Rows longer than a bin are binned apart, in bins so many times as wide; those
+# longer than even that share one bin a contig.
+WIDER = 1 << 8
 
 
 def _bin(pos: Column, bin_size: int) -> Column:
@@ -99,9 +100,9 @@ def merge_padded_intervals(
     return merged.select("contig", "start", "end")
 
 
-def explode_bins(df: DataFrame, bin_size: int, lead: int = 0) -> DataFrame:
-    """One row per bin an interval touches, extended ``lead`` bases to the left."""
-    first = _bin(F.col("start") - lead, bin_size)
+def explode_bins(df: DataFrame, bin_size: int) -> DataFrame:
+    """One row per bin an interval touches."""
+    first = _bin(F.col("start"), bin_size)
     last = _bin(F.greatest(F.col("end"), F.col("start")), bin_size)
     return df.withColumn("_bin", F.explode(F.sequence(first, last)))
 
@@ -128,12 +129,6 @@ def intersect_intervals(a: DataFrame, b: DataFrame, bin_size: int = DEFAULT_BIN)
     )
 
 
-def max_span(reads: DataFrame) -> int:
-    """Longest ``end - start + 1`` among the rows (0 when there are none)."""
-    row = reads.agg(F.max(F.col("end") - F.col("start") + 1).alias("m")).first()
-    return int(row["m"] or 0)
-
-
 def overlapping(
     reads: DataFrame,
     targets: DataFrame,
@@ -144,35 +139,49 @@ def overlapping(
 ) -> DataFrame:
     """Join rows to the targets they share at least one base with.
 
-    Each read is placed in the single bin of its start; targets are spread
-    over the bins from ``start - span`` to their end, where ``span`` is the
-    longest read (measured when not given). A read therefore meets every
-    target it overlaps exactly once, so a ``left_semi`` join returns each read
-    once and an ``inner`` join returns each (read, target) pair once, with the
-    target as ``_t_start`` and ``_t_end`` (and the ``carry`` columns of the
-    target, prefixed ``_t_``). Target tables up to
-    ``BROADCAST_ROWS`` binned rows are broadcast, which leaves the read side
-    unshuffled; larger ones fall back to a shuffled join.
+    Each read is placed in the single bin of its start, at the level of bins at
+    least as wide as the read is long; targets are spread over the bins of every
+    level in which such reads can start. So a few long reads don't multiply the
+    targets. ``span``, if the caller knows it, is the longest read, and levels
+    beyond it are left out. A read meets every target it overlaps exactly once,
+    so a ``left_semi`` join returns each read once and an ``inner`` join returns
+    each (read, target) pair once, with the target as ``_t_start`` and ``_t_end``
+    (and the ``carry`` columns of the target, prefixed ``_t_``). Small target
+    tables are broadcast, which leaves the read side unshuffled; larger ones fall
+    back to a shuffled join.
     """
-    if span is None:
-        span = max_span(reads)
+    widths = [bin_size, bin_size * WIDER, None]
+    if span is not None:
+        widths = widths[: 1 + sum(span > width for width in widths[:2])]
+
+    def bins(level: int) -> Column:
+        width = widths[level]
+        if width is None:
+            places = F.array(F.lit(0).cast("long"))
+        else:
+            lead = width if span is None else min(width, max(span, 1))
+            places = F.sequence(_bin(F.col("start") - lead, width), _bin(F.greatest("start", "end"), width))
+        return F.transform(places, lambda b: F.struct(F.lit(level).alias("_level"), b.alias("_bin")))
+
     t = targets.select(
-        F.col("contig").alias("_t_contig"), "start", "end", *[F.col(c).alias(f"_t_{c}") for c in carry]
+        F.col("contig").alias("_t_contig"), F.col("start").alias("_t_start"), F.col("end").alias("_t_end"),
+        *[F.col(c).alias(f"_t_{c}") for c in carry], F.inline(F.concat(*map(bins, range(len(widths))))),
     )
-    t = explode_bins(t, bin_size, lead=max(span, 1))
-    t = t.withColumnRenamed("start", "_t_start").withColumnRenamed("end", "_t_end")
-    t = bounded_broadcast(t, BROADCAST_ROWS)
-    r = reads.withColumn("_r_bin", _bin(F.col("start"), bin_size))
+    t = bounded_broadcast(t)
+    length = F.col("end") - F.col("start") + 1
+    level, place = F.lit(len(widths) - 1), F.lit(0).cast("long") if widths[-1] is None else _bin(F.col("start"), widths[-1])
+    for i in reversed(range(len(widths) - 1)):
+        level = F.when(length <= widths[i], i).otherwise(level)
+        place = F.when(length <= widths[i], _bin(F.col("start"), widths[i])).otherwise(place)
+    r = reads.withColumns({"_r_level": level, "_r_bin": place})
     cond = (
         (r["contig"] == t["_t_contig"])
+        & (r["_r_level"] == t["_level"])
         & (r["_r_bin"] == t["_bin"])
         & (r["start"] <= t["_t_end"])
         & (t["_t_start"] <= r["end"])
     )
-    joined = r.join(t, cond, how)
-    if how == "left_semi":
-        return joined.drop("_r_bin")
-    return joined.drop("_r_bin", "_t_contig", "_bin")
+    return r.join(t, cond, how).drop("_r_level", "_r_bin", "_t_contig", "_level", "_bin")
 
 
 def restrict_to_intervals(

@@ -5,8 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Tables whose values take more than this are never broadcast.
+BROADCAST_BYTES = 128 << 20
 
 # Settings every genoframe job relies on. Adaptive execution re-plans joins
 # from measured shuffle sizes, splits skewed join partitions and coalesces
@@ -70,11 +74,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         held.unpersist(blocking=False)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its values take at most ``max_bytes``.
 
-    The check runs one small job. Beyond the bound the frame is returned as
-    is, so the join shuffles both sides and adaptive execution handles skew.
+    The check adds up their sizes in one job. Beyond the bound the frame is returned
+    as is, so the join shuffles both sides and adaptive execution handles skew.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    def size(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return F.lit(8) + F.coalesce(F.octet_length(value), F.lit(0))
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.octet_length(F.to_json(F.struct(value)))
+        return F.lit(8)
+
+    total = df.agg(F.sum(sum(map(size, df.schema.fields), F.lit(0)).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df

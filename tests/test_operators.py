@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from genoframe.functions.variants import contig_rank
@@ -176,3 +179,29 @@ def test_genotypes_from_a_pileup(spark):
     assert calls[300]["sample"].startswith("1/1:0,20:20:")
     assert (calls[400]["ref"], calls[400]["alt"]) == ("CA", "C")
     assert all(c["qual"] > 30 for c in calls.values())
+
+
+@pytest.mark.parametrize("span", [None, 30_000_000])
+def test_reads_of_any_length_meet_each_target_once(spark, span):
+    rng = random.Random(6)
+    lengths = [0, 1, 90, 16_384, 16_385, 70_000, 4_194_304, 4_194_305, 30_000_000]
+    starts = [rng.randrange(1, 20_000_000) for _ in range(60)]
+    reads = [(i, "chr1", s, s + lengths[i % 9] - 1) for i, s in enumerate(starts)]
+    targets = [("chr1", s, s + rng.choice([0, 200, 50_000])) for s in (rng.randrange(1, 40_000_000) for _ in range(300))]
+    targets += [("chr1", end, end + 5) for *_, end in reads] + [("chr1", end + 1, end + 9) for *_, end in reads] + [("chr2", 1, 50_000_000)]
+    expected = sorted((i, s, e) for i, c, a, b in reads for t, s, e in targets if c == t and a <= e and s <= b)
+    r = spark.createDataFrame(reads, "id int, contig string, start long, end long")
+    t = spark.createDataFrame(targets, "contig string, start long, end long")
+    found = I.overlapping(r, t, "inner", span=span)
+    assert sorted((x["id"], x["_t_start"], x["_t_end"]) for x in found.collect()) == expected
+    semi, anti = (I.overlapping(r, t, how, span=span) for how in ("left_semi", "left_anti"))
+    assert semi.columns == r.columns and sorted(x["id"] for x in semi.collect()) == sorted({i for i, *_ in expected})
+    assert anti.count() == len(reads) - len({i for i, *_ in expected})
+
+
+def test_rows_repeated_often_are_numbered_in_runs(spark):
+    df = spark.createDataFrame([("a", 2)] * 25 + [("a", 1)] * 3 + [("b", 1)] * 10 + [("b", None)], "g string, x int")
+    found = number_rows(df, [F.col("x").asc_nulls_last()], ["g"], run=10).collect()
+    assert sorted((r["g"], r["line_no"], r["x"]) for r in found) == [
+        *(("a", i + 1, 1 if i < 3 else 2) for i in range(28)), *(("b", i + 1, 1 if i < 10 else None) for i in range(11))
+    ]
