@@ -2,12 +2,13 @@
 
 A phrase can be frequent only if all its parts are. So words are counted first,
 then pairs of frequent words and triples of frequent pairs are proposed. The
-proposals go into double-array tries, which are broadcast one at a time. Each task
-lets all positions of its texts walk the trie at once, a level at a time, and counts
-where they arrive. The counts of all tasks are summed.
+proposals are dealt over double-array tries by their first two words. One pass over
+the texts sends every place where a proposal may begin to the task that holds its
+trie. There all places walk the trie at once, a level at a time, and are counted
+where they arrive.
 
-A trie holds at most ``TRIE_PHRASES`` phrases, so its size does not grow with the
-corpus. A corpus with more phrases takes more tries, each with a pass over the texts.
+A trie holds about ``TRIE_PHRASES`` phrases, so its size does not grow with the
+corpus. A corpus with more phrases takes more tries, but no more passes over the texts.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from genoframe.llm.storage import stored
 MIN_COUNT = 10
 TOP_PHRASES = 2000
 SCALE = 1_000_000
-#: Phrases of one broadcast trie, which takes about 60 bytes for each.
-TRIE_PHRASES = 1 << 20
+#: Phrases of one trie, which takes about 60 bytes for each.
+TRIE_PHRASES = 1 << 16
 #: Bits of the filter that tells which parts are frequent. A wrong yes costs a proposal, never a result.
 FILTER_BITS = 26
 NO_LANGUAGE = "und"
@@ -105,6 +106,14 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(cell >> np.uint64(6)).astype(np.int64)] >> (cell & np.uint64(63))) & np.uint64(1) != 0
 
 
+def _window_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Distinct phrases among ``parts`` (phrase keys and word keys ``a``, ``b``, ``c``), with their numbers ``n``."""
+    phrase, a, b, c = (np.concatenate(column) for column in zip(*parts, strict=True)) if parts else [np.zeros(0, np.uint64)] * 4
+    sample, n = _counted(phrase)
+    columns = [pa.array(x[sample].view(np.int64)) for x in (phrase, a, b, c)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=["key", "a", "b", "c", "n"])
+
+
 def propose(documents: DataFrame, size: int, frequent: np.ndarray, least: int) -> DataFrame:
     """Phrases of ``size`` words (2 or 3) with frequent parts that may occur ``least`` times.
 
@@ -129,15 +138,34 @@ def propose(documents: DataFrame, size: int, frequent: np.ndarray, least: int) -
                     third = keys[at + 2]
                     phrase = pair_keys(pairs[at], third)
                 parts.append((phrase, keys[at], keys[at + 1], third))
-            phrase, a, b, c = (np.concatenate(column) for column in zip(*parts, strict=True)) if parts else [np.zeros(0, np.uint64)] * 4
-            sample, n = _counted(phrase)
-            columns = [pa.array(x[sample].view(np.int64)) for x in (phrase, a, b, c)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=["key", "a", "b", "c", "n"])
+            yield _window_rows(parts)
 
     found = documents.select("text", "lang").mapInArrow(windows, "key long, a long, b long, c long, n long")
     return found.groupBy("key", "a", "b", "c").agg(F.sum("n").alias("n")).where(F.col("n") >= least).drop("n")
 
 
+def _places(documents: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Word keys ``a``, ``b``, ``c`` of every place where one of ``phrases`` may begin, ``n`` times each."""
+    wanted = key_filter(phrases)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for _, _, words in _word_blocks(batch):
+                keys = np.append(words.keys, np.zeros(2, np.uint64))
+                pairs = pair_keys(keys[:-1], keys[1:])
+                two = np.flatnonzero(words.follows[1:] & _passes(wanted, pairs))
+                parts.append((pairs[two], keys[two], keys[two + 1], np.zeros(len(two), np.uint64)))
+                three = np.flatnonzero(words.follows[1:-1] & words.follows[2:])
+                triples = pair_keys(pairs[three], keys[three + 2])
+                passed = _passes(wanted, triples)
+                three = three[passed]
+                parts.append((triples[passed], keys[three], keys[three + 1], keys[three + 2]))
+            yield _window_rows(parts)
+
+    return documents.select("text", "lang").mapInArrow(windows, "key long, a long, b long, c long, n long").drop("key")
+
+
 class Trie:
     """A double-array trie of phrases.
 
@@ -213,53 +241,43 @@ class Trie:
         base[parent[heads[own]]] = room + 256 * np.arange(len(own))
         return base
 
-    def arrivals(self, words: Words) -> np.ndarray:
-        """States that accept a phrase, once for each place where it begins."""
-        at = np.minimum(np.searchsorted(self.words, words.keys), len(self.words) - 1)
-        number = np.append(np.where(self.words[at] == words.keys, at + 1, 0), np.zeros(2, np.int64))
-        place = np.flatnonzero(number)
-        state = number[place]
-        out = []
-        for ahead in (1, 2):
-            going = words.follows[np.minimum(place + ahead, len(words.follows) - 1)] & (number[np.minimum(place + ahead, len(number) - 1)] > 0)
-            place, state = place[going], state[going]
+    def arrivals(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows of ``phrases`` the trie holds, and the states that accept them."""
+        at = np.minimum(np.searchsorted(self.words, phrases), len(self.words) - 1)
+        number = np.where(phrases == 0, 0, np.where(self.words[at] == phrases, at + 1, -1))
+        place = np.flatnonzero((number >= 0).all(axis=1))
+        state = number[place, 0]
+        for column in (1, 2):
             for shift in (16, 8, 0):
-                to = self.base[state] + (number[place + ahead] >> shift & 0xFF)
-                right = self.check[to] == state
+                going = number[place, column] > 0
+                to = np.where(going, self.base[state] + (number[place, column] >> shift & 0xFF), state)
+                right = ~going | (self.check[to] == state)
                 place, state = place[right], to[right]
-            out.append(state)
-        return np.concatenate(out)
+        return place, state
 
 
-def count_phrases(documents: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of each of ``phrases`` (word keys ``a``, ``b``, ``c``), which must fit into one trie."""
-    rows = phrases.select("a", "b", "c").toArrow()
-    keys = np.column_stack([rows[name].to_numpy() for name in "abc"]).view(np.uint64)
-    trie = documents.sparkSession.sparkContext.broadcast(Trie(keys))
+def _word_keys(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in "abc"]).view(np.uint64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = trie.value
-        total = np.zeros(len(tree.base), np.int64)
-        held, n = [], 0
-        for batch in batches:
-            for _, _, words in _word_blocks(batch):
-                held.append(tree.arrivals(words))
-                n += len(held[-1])
-                if n > len(total):
-                    total += np.bincount(np.concatenate(held), minlength=len(total))
-                    held, n = [], 0
-        if held:
-            total += np.bincount(np.concatenate(held), minlength=len(total))
-        found = total[tree.accepts]
-        some = np.flatnonzero(found)
-        words = np.append(np.uint64(0), tree.words).view(np.int64)
-        for at in range(0, len(some), 1 << 16):
-            part = some[at : at + (1 << 16)]
-            columns = [pa.array(words[tree.numbers[part, i]]) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found[part])], names=["a", "b", "c", "n"])
-
-    counts = documents.select("text", "lang").mapInArrow(count, "a long, b long, c long, n long")
-    return counts.groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
+
+def _tally(phrases: pa.Table, places: pa.Table) -> pa.Table:
+    """``phrases`` with the sum ``n`` of their places."""
+    n = np.zeros(phrases.num_rows, np.int64)
+    if phrases.num_rows and places.num_rows:
+        trie = Trie(_word_keys(phrases))
+        place, state = trie.arrivals(_word_keys(places))
+        total = np.zeros(len(trie.base), np.int64)
+        np.add.at(total, state, places["n"].to_numpy()[place])
+        n = total[trie.accepts]
+    return phrases.select(["a", "b", "c"]).append_column("n", pa.array(n))
+
+
+def count_phrases(documents: DataFrame, phrases: DataFrame, tries: int) -> DataFrame:
+    """Occurrences ``n`` of each of ``phrases`` (``key`` and word keys ``a``, ``b``, ``c``), counted in ``tries`` tries."""
+    # A pair and its triples share a trie, whatever number of phrases begin with the same word.
+    trie = F.pmod(F.xxhash64("a", "b"), F.lit(tries)).alias("trie")
+    held = phrases.select("a", "b", "c", trie).groupBy("trie")
+    return held.cogroup(_places(documents, phrases).select("a", "b", "c", "n", trie).groupBy("trie")).applyInArrow(_tally, "a long, b long, c long, n long")
 
 
 def _score(n: Column, left: Column, right: Column) -> Column:
@@ -286,14 +304,8 @@ def collocations(documents: DataFrame, least: int = MIN_COUNT, top: int = TOP_PH
     pairs = stored(propose(documents, 2, key_filter(words), least), "pairs")
     triples = propose(documents, 3, key_filter(pairs), least)
     proposed = stored(pairs.union(triples), "phrases")
-    # A pair and its triples share a trie, whatever number of phrases begin with the same word.
     tries = max(1, -(-proposed.count() // (trie_phrases * 3 // 4)))
-    share = F.pmod(F.xxhash64("a", "b"), F.lit(tries))
-    counted = [stored(count_phrases(documents, proposed.where(share == i)), "counts") for i in range(tries)]
-    counts = counted[0]
-    for more in counted[1:]:
-        counts = counts.union(more)
-    counts = counts.where(F.col("n") >= least)
+    counts = stored(count_phrases(documents, proposed, tries), "counts").where(F.col("n") >= least)
 
     def part(name: str, of: DataFrame, *keys: str) -> DataFrame:
         return of.select(*[F.col(old).alias(new) for old, new in zip("abc", keys, strict=False)], F.col("n").alias(name))

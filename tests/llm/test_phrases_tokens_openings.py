@@ -69,6 +69,22 @@ def test_phrases(prose, trie_phrases):
     assert found == _phrases(rows, 5, 30)
 
 
+def test_more_tries_take_no_more_passes_over_the_texts(spark, prose):
+    def rows_read(trie_phrases):
+        read = spark.sparkContext.accumulator(0)
+
+        def watched(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        texts = prose.select("text", "lang").mapInArrow(watched, "text string, lang string")
+        collocations(texts, least=5, top=30, trie_phrases=trie_phrases).collect()
+        return read.value
+
+    assert rows_read(40) == rows_read(1 << 20)
+
+
 def test_no_texts_have_no_phrases(prose):
     assert collocations(prose.where("false")).count() == 0
 
