@@ -1,11 +1,11 @@
 """Collocations: phrases whose words stand together far more often than apart.
 
-A phrase can be frequent only if all its parts are. So words are counted first,
-then pairs of frequent words and triples of frequent pairs are proposed. The
-proposals are dealt over double-array tries by their first two words. One pass over
-the texts sends every place where a proposal may begin to the task that holds its
-trie. There all places walk the trie at once, a level at a time, and are counted
-where they arrive.
+A phrase can be frequent only if all its parts are. So words are counted first, then
+pairs of frequent words and triples of frequent pairs, both by a part of their hashes.
+What passes is dealt over double-array tries by its first two words. One pass over the
+texts sends every place where such a phrase may begin to the task that holds its trie.
+There all places walk the trie at once, a level at a time, and are counted where they
+arrive.
 
 A trie holds about ``TRIE_PHRASES`` phrases, so its size does not grow with the
 corpus. A corpus with more phrases takes more tries, but no more passes over the texts.
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ SCALE = 1_000_000
 TRIE_PHRASES = 1 << 16
 #: Bits of the filter that tells which parts are frequent. A wrong yes costs a proposal, never a result.
 FILTER_BITS = 26
+#: Leading bits of their keys by which phrases are first counted.
+COUNTED_BITS = 40
+#: Most places that are sent to a trie in one row.
+PLACES_IN_ROW = 1 << 12
 NO_LANGUAGE = "und"
 
 _BYTES = np.arange(256)
@@ -106,64 +111,79 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(cell >> np.uint64(6)).astype(np.int64)] >> (cell & np.uint64(63))) & np.uint64(1) != 0
 
 
-def _window_rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Distinct phrases among ``parts`` (phrase keys and word keys ``a``, ``b``, ``c``), with their numbers ``n``."""
-    phrase, a, b, c = (np.concatenate(column) for column in zip(*parts, strict=True)) if parts else [np.zeros(0, np.uint64)] * 4
-    sample, n = _counted(phrase)
-    columns = [pa.array(x[sample].view(np.int64)) for x in (phrase, a, b, c)]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=["key", "a", "b", "c", "n"])
-
-
-def propose(documents: DataFrame, size: int, frequent: np.ndarray, least: int) -> DataFrame:
-    """Phrases of ``size`` words (2 or 3) with frequent parts that may occur ``least`` times.
-
-    Word keys ``a``, ``b`` and ``c`` (0 in a pair), and the ``key`` of the phrase.
-    ``frequent`` is the filter of the phrases that are one word shorter.
+def _dealt(parts: list[tuple[np.ndarray, ...]], tries: int) -> pa.RecordBatch:
+    """Distinct phrases among ``parts`` (phrase keys and word keys ``a``, ``b``, ``c``), with their numbers ``n``, in a row for each trie."""
+    sample, n = _counted(np.concatenate([part[0] for part in parts]) if parts else np.zeros(0, np.uint64))
+    # One column at a time, as all of them together are many times as large as what is left.
+    a, b, c = (np.concatenate([part[i] for part in parts])[sample] if parts else np.zeros(0, np.uint64) for i in (1, 2, 3))
+    # A pair and its triples share a trie, whatever number of phrases begin with the same word.
+    trie = (pair_keys(a, b) % np.uint64(tries)).astype(np.int64)
+    order = np.argsort(trie, kind="stable")
+    trie = trie[order]
+    place = np.arange(len(trie)) - np.searchsorted(trie, trie)
+    rows = np.flatnonzero(place % PLACES_IN_ROW == 0)
+    bounds = pa.array(np.append(rows, len(trie)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(x[order].view(np.int64))) for x in (a, b, c, n)]
+    return pa.RecordBatch.from_arrays([pa.array(trie[rows]), *lists], names=["trie", "a", "b", "c", "n"])
+
+
+def frequent_keys(documents: DataFrame, size: int, frequent: np.ndarray, least: int) -> DataFrame:
+    """The ``key`` of every phrase of ``size`` words (2 or 3) that may occur ``least`` times, for :func:`key_filter`.
+
+    ``frequent`` is the filter of the phrases that are one word shorter. Most phrases are
+    rare, so they are counted by the leading bits of their keys alone. Phrases that share
+    those bits count together, which never loses one.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
+            parts = [np.zeros(0, np.uint64)]
             for _, _, words in _word_blocks(batch):
                 keys = np.append(words.keys, np.zeros(2, np.uint64))
                 if size == 2:
                     good = _passes(frequent, keys)
                     at = np.flatnonzero(good[:-1] & good[1:] & words.follows[1:])
-                    third = np.zeros(len(at), np.uint64)
                     phrase = pair_keys(keys[at], keys[at + 1])
                 else:
                     pairs = pair_keys(keys[:-1], keys[1:])
                     good = words.follows[1:] & _passes(frequent, pairs)
                     at = np.flatnonzero(good[:-1] & good[1:])
-                    third = keys[at + 2]
-                    phrase = pair_keys(pairs[at], third)
-                parts.append((phrase, keys[at], keys[at + 1], third))
-            yield _window_rows(parts)
+                    phrase = pair_keys(pairs[at], keys[at + 2])
+                parts.append(phrase >> np.uint64(64 - COUNTED_BITS))
+            leads = np.concatenate(parts)
+            parts.clear()
+            leads.sort()
+            first = np.flatnonzero(np.diff(leads, prepend=~leads[:1]))
+            n = np.diff(first, append=len(leads))
+            yield pa.RecordBatch.from_arrays([pa.array(leads[first].view(np.int64)), pa.array(n)], names=["lead", "n"])
 
-    found = documents.select("text", "lang").mapInArrow(windows, "key long, a long, b long, c long, n long")
-    return found.groupBy("key", "a", "b", "c").agg(F.sum("n").alias("n")).where(F.col("n") >= least).drop("n")
+    found = documents.select("text", "lang").mapInArrow(windows, "lead long, n long")
+    return found.groupBy("lead").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(F.shiftleft("lead", 64 - COUNTED_BITS).alias("key"))
 
 
-def _places(documents: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Word keys ``a``, ``b``, ``c`` of every place where one of ``phrases`` may begin, ``n`` times each."""
-    wanted = key_filter(phrases)
+def _places(documents: DataFrame, pairs: np.ndarray, triples: np.ndarray, tries: int) -> DataFrame:
+    """Word keys ``a``, ``b``, ``c`` (0 in a pair) of every place with a phrase that passes its filter, ``n`` times each.
+
+    All that a batch of texts has for one ``trie`` stands in arrays.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for _, _, words in _word_blocks(batch):
                 keys = np.append(words.keys, np.zeros(2, np.uint64))
-                pairs = pair_keys(keys[:-1], keys[1:])
-                two = np.flatnonzero(words.follows[1:] & _passes(wanted, pairs))
-                parts.append((pairs[two], keys[two], keys[two + 1], np.zeros(len(two), np.uint64)))
-                three = np.flatnonzero(words.follows[1:-1] & words.follows[2:])
-                triples = pair_keys(pairs[three], keys[three + 2])
-                passed = _passes(wanted, triples)
+                both = pair_keys(keys[:-1], keys[1:])
+                good = words.follows[1:] & _passes(pairs, both)
+                two = np.flatnonzero(good)
+                parts.append((both[two], keys[two], keys[two + 1], np.zeros(len(two), np.uint64)))
+                three = np.flatnonzero(good[:-1] & good[1:])
+                phrase = pair_keys(both[three], keys[three + 2])
+                passed = _passes(triples, phrase)
                 three = three[passed]
-                parts.append((triples[passed], keys[three], keys[three + 1], keys[three + 2]))
-            yield _window_rows(parts)
+                parts.append((phrase[passed], keys[three], keys[three + 1], keys[three + 2]))
+            yield _dealt(parts, tries)
 
-    return documents.select("text", "lang").mapInArrow(windows, "key long, a long, b long, c long, n long").drop("key")
+    return documents.select("text", "lang").mapInArrow(windows, "trie long, a array<long>, b array<long>, c array<long>, n array<long>")
 
 
 class Trie:
@@ -256,28 +276,21 @@ class Trie:
         return place, state
 
 
-def _word_keys(rows: pa.Table) -> np.ndarray:
-    return np.column_stack([rows[name].to_numpy() for name in "abc"]).view(np.uint64)
-
+def _tally(places: pa.Table) -> pa.Table:
+    """The distinct phrases at ``places``, with the sum ``n`` of their places."""
+    *keys, times = (pc.list_flatten(places[name]).to_numpy() for name in "abcn")
+    words = np.column_stack(keys).view(np.uint64)
+    phrases = np.unique(pair_keys(pair_keys(words[:, 0], words[:, 1]), words[:, 2]), return_index=True)[1]
+    trie = Trie(words[phrases])
+    place, state = trie.arrivals(words)
+    total = np.zeros(len(trie.base), np.int64)
+    np.add.at(total, state, times[place])
+    return pa.table([*(pa.array(x[phrases]) for x in keys), pa.array(total[trie.accepts])], names=["a", "b", "c", "n"])
 
-def _tally(phrases: pa.Table, places: pa.Table) -> pa.Table:
-    """``phrases`` with the sum ``n`` of their places."""
-    n = np.zeros(phrases.num_rows, np.int64)
-    if phrases.num_rows and places.num_rows:
-        trie = Trie(_word_keys(phrases))
-        place, state = trie.arrivals(_word_keys(places))
-        total = np.zeros(len(trie.base), np.int64)
-        np.add.at(total, state, places["n"].to_numpy()[place])
-        n = total[trie.accepts]
-    return phrases.select(["a", "b", "c"]).append_column("n", pa.array(n))
 
-
-def count_phrases(documents: DataFrame, phrases: DataFrame, tries: int) -> DataFrame:
-    """Occurrences ``n`` of each of ``phrases`` (``key`` and word keys ``a``, ``b``, ``c``), counted in ``tries`` tries."""
-    # A pair and its triples share a trie, whatever number of phrases begin with the same word.
-    trie = F.pmod(F.xxhash64("a", "b"), F.lit(tries)).alias("trie")
-    held = phrases.select("a", "b", "c", trie).groupBy("trie")
-    return held.cogroup(_places(documents, phrases).select("a", "b", "c", "n", trie).groupBy("trie")).applyInArrow(_tally, "a long, b long, c long, n long")
+def count_phrases(documents: DataFrame, pairs: np.ndarray, triples: np.ndarray, tries: int) -> DataFrame:
+    """Occurrences ``n`` of each phrase (word keys ``a``, ``b``, ``c``) that passes its filter, counted in ``tries`` tries."""
+    return _places(documents, pairs, triples, tries).groupBy("trie").applyInArrow(_tally, "a long, b long, c long, n long")
 
 
 def _score(n: Column, left: Column, right: Column) -> Column:
@@ -301,11 +314,11 @@ def collocations(documents: DataFrame, least: int = MIN_COUNT, top: int = TOP_PH
     """
     all_words = stored(count_words(documents), "words")
     words = all_words.where(F.col("n") >= least)
-    pairs = stored(propose(documents, 2, key_filter(words), least), "pairs")
-    triples = propose(documents, 3, key_filter(pairs), least)
-    proposed = stored(pairs.union(triples), "phrases")
-    tries = max(1, -(-proposed.count() // (trie_phrases * 3 // 4)))
-    counts = stored(count_phrases(documents, proposed, tries), "counts").where(F.col("n") >= least)
+    pairs = stored(frequent_keys(documents, 2, key_filter(words), least), "pairs")
+    pair_filter = key_filter(pairs)
+    triples = stored(frequent_keys(documents, 3, pair_filter, least), "triples")
+    tries = max(1, -(-(pairs.count() + triples.count()) // (trie_phrases * 3 // 4)))
+    counts = stored(count_phrases(documents, pair_filter, key_filter(triples), tries), "counts").where(F.col("n") >= least)
 
     def part(name: str, of: DataFrame, *keys: str) -> DataFrame:
         return of.select(*[F.col(old).alias(new) for old, new in zip("abc", keys, strict=False)], F.col("n").alias(name))

@@ -12,7 +12,7 @@ import tiktoken
 
 from genoframe.llm.bytepairs import decode_texts, encode_texts, merge_pairs, vocabulary
 from genoframe.llm.packing import SPLIT_PATTERN, tokenizer_file
-from genoframe.llm.phrases import collocations
+from genoframe.llm.phrases import collocations, count_words, frequent_keys, key_filter
 from genoframe.llm.prefixes import NOBODY, prefix_tree
 
 # ---------------------------------------------------------------- phrases
@@ -85,6 +85,19 @@ def test_more_tries_take_no_more_passes_over_the_texts(spark, prose):
     assert rows_read(40) == rows_read(1 << 20)
 
 
+@pytest.mark.parametrize("size", [2, 3])
+def test_rare_phrases_travel_as_part_of_a_hash(spark, size):
+    """Rare phrases are by far the most, so their word keys may not be shuffled to find the frequent ones."""
+    texts = spark.createDataFrame([("a b c. a b c d", "en"), ("a b, c a", "en")], "text string, lang string")
+    found = key_filter(count_words(texts))
+    for n in range(2, size + 1):
+        keys = frequent_keys(texts, n, found, 2)
+        found = key_filter(keys)
+    assert "hashpartitioning(lead" in keys._jdf.queryExecution().executedPlan().toString()
+    # "a b", "b c" and "a b c" occur twice or more.
+    assert keys.count() == {2: 2, 3: 1}[size]
+
+
 def test_no_texts_have_no_phrases(prose):
     assert collocations(prose.where("false")).count() == 0
 
