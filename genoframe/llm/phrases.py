@@ -34,6 +34,8 @@ TRIE_PHRASES = 1 << 16
 FILTER_BITS = 26
 #: Leading bits of their keys by which phrases are first counted.
 COUNTED_BITS = 40
+#: Places that are gathered before they are dealt over the tries. Each takes some 70 bytes meanwhile.
+PLACES_AT_ONCE = 1 << 20
 #: Most places that are sent to a trie in one row.
 PLACES_IN_ROW = 1 << 12
 NO_LANGUAGE = "und"
@@ -113,9 +115,9 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _dealt(parts: list[tuple[np.ndarray, ...]], tries: int) -> pa.RecordBatch:
     """Distinct phrases among ``parts`` (phrase keys and word keys ``a``, ``b``, ``c``), with their numbers ``n``, in a row for each trie."""
-    sample, n = _counted(np.concatenate([part[0] for part in parts]) if parts else np.zeros(0, np.uint64))
+    sample, n = _counted(np.concatenate([part[0] for part in parts]))
     # One column at a time, as all of them together are many times as large as what is left.
-    a, b, c = (np.concatenate([part[i] for part in parts])[sample] if parts else np.zeros(0, np.uint64) for i in (1, 2, 3))
+    a, b, c = (np.concatenate([part[i] for part in parts])[sample] for i in (1, 2, 3))
     # A pair and its triples share a trie, whatever number of phrases begin with the same word.
     trie = (pair_keys(a, b) % np.uint64(tries)).astype(np.int64)
     order = np.argsort(trie, kind="stable")
@@ -161,27 +163,37 @@ def frequent_keys(documents: DataFrame, size: int, frequent: np.ndarray, least:
     return found.groupBy("lead").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(F.shiftleft("lead", 64 - COUNTED_BITS).alias("key"))
 
 
+def _sent(batch: pa.RecordBatch, pairs: np.ndarray, triples: np.ndarray, tries: int) -> Iterator[pa.RecordBatch]:
+    """The places of a batch of texts, dealt about ``PLACES_AT_ONCE`` at a time, so that long texts take no more memory."""
+    parts, held = [], 0
+    for _, _, words in _word_blocks(batch):
+        keys = np.append(words.keys, np.zeros(2, np.uint64))
+        both = pair_keys(keys[:-1], keys[1:])
+        good = words.follows[1:] & _passes(pairs, both)
+        two = np.flatnonzero(good)
+        parts.append((both[two], keys[two], keys[two + 1], np.zeros(len(two), np.uint64)))
+        three = np.flatnonzero(good[:-1] & good[1:])
+        phrase = pair_keys(both[three], keys[three + 2])
+        passed = _passes(triples, phrase)
+        three = three[passed]
+        parts.append((phrase[passed], keys[three], keys[three + 1], keys[three + 2]))
+        held += len(two) + len(three)
+        if held >= PLACES_AT_ONCE:
+            yield _dealt(parts, tries)
+            parts, held = [], 0
+    if held:
+        yield _dealt(parts, tries)
+
+
 def _places(documents: DataFrame, pairs: np.ndarray, triples: np.ndarray, tries: int) -> DataFrame:
     """Word keys ``a``, ``b``, ``c`` (0 in a pair) of every place with a phrase that passes its filter, ``n`` times each.
 
-    All that a batch of texts has for one ``trie`` stands in arrays.
+    All that some texts have for one ``trie`` stands in arrays.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for _, _, words in _word_blocks(batch):
-                keys = np.append(words.keys, np.zeros(2, np.uint64))
-                both = pair_keys(keys[:-1], keys[1:])
-                good = words.follows[1:] & _passes(pairs, both)
-                two = np.flatnonzero(good)
-                parts.append((both[two], keys[two], keys[two + 1], np.zeros(len(two), np.uint64)))
-                three = np.flatnonzero(good[:-1] & good[1:])
-                phrase = pair_keys(both[three], keys[three + 2])
-                passed = _passes(triples, phrase)
-                three = three[passed]
-                parts.append((phrase[passed], keys[three], keys[three + 1], keys[three + 2]))
-            yield _dealt(parts, tries)
+            yield from _sent(batch, pairs, triples, tries)
 
     return documents.select("text", "lang").mapInArrow(windows, "trie long, a array<long>, b array<long>, c array<long>, n array<long>")
 

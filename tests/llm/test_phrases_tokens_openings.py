@@ -5,14 +5,17 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from genoframe.llm.bytepairs import decode_texts, encode_texts, merge_pairs, vocabulary
 from genoframe.llm.packing import SPLIT_PATTERN, tokenizer_file
-from genoframe.llm.phrases import collocations, count_words, frequent_keys, key_filter
+from genoframe.llm.phrases import FILTER_BITS, _sent, collocations, count_words, frequent_keys, key_filter
 from genoframe.llm.prefixes import NOBODY, prefix_tree
 
 # ---------------------------------------------------------------- phrases
@@ -98,6 +101,21 @@ def test_rare_phrases_travel_as_part_of_a_hash(spark, size):
     assert keys.count() == {2: 2, 3: 1}[size]
 
 
+def test_places_of_long_texts_take_no_more_memory():
+    everything = np.full(1 << (FILTER_BITS - 6), ~np.uint64(0))
+
+    def peak(n_texts):
+        batch = pa.RecordBatch.from_pydict({"text": ["a b c d e f g h " * (1 << 16)] * n_texts, "lang": ["en"] * n_texts})
+        tracemalloc.start()
+        places = sum(sum(part["n"].flatten().to_pylist()) for part in _sent(batch, everything, everything, 3))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert places == n_texts * (2 * 8 * (1 << 16) - 3)
+        return most
+
+    assert peak(12) < 1.2 * peak(3)
+
+
 def test_no_texts_have_no_phrases(prose):
     assert collocations(prose.where("false")).count() == 0
 
