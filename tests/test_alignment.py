@@ -7,6 +7,7 @@ import random
 import pytest
 
 from genoframe.operators import align as AL
+from genoframe.plans import jobs
 
 READS = "chunk string, rec_no long, qname string, mate int, seq string, qual string"
 
@@ -132,3 +133,21 @@ def test_banded_alignment_finds_the_best_score():
             r += size * (c != "D")
             g += size * (c in "MD")
         assert (r, total) == (len(read), score)
+
+
+def test_reads_are_aligned_once_for_both_mates(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    schema = "chunk string, rec_no long, qname string, flag int, contig string, start long, mapq int, cigar string, seq string, qual string, score int"
+    rows = [("c", 2 * i + m, f"r{i}", 65 + 64 * m, "chr1", 10 * i + 50 * m + 1, 60, "4M", "ACGT", "IIII", 4) for i in range(20) for m in (0, 1)]
+    for name in ("clean_reads", "reference"):
+        monkeypatch.setattr(jobs, name, lambda *_: None)
+    monkeypatch.setattr(jobs.AL, "align_reads", lambda *_: spark.createDataFrame(rows, schema).mapInArrow(watched, schema))
+    found = jobs.aligned_pairs(spark, "").collect()
+    assert {(r["qname"], r["mate_start"] - r["start"]) for r in found} == {(f"r{i}", d) for i in range(20) for d in (50, -50)}
+    assert seen.value == len(rows)
